@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.operators.ingest import require_all_valid
+from lineforge.operators.ingest import parse_int_pairs, parse_label_numbers, require_all_valid, valid
 from lineforge.operators.ordering import SortKey, asc, desc, ordered, with_position
 from lineforge.plans.records import (
     LOCATION,
@@ -89,6 +89,36 @@ def sort_lines_numeric_rows(records: DataFrame, tie_breakers: Sequence[SortKey]
     return with_position(records, numeric_line_order(*tie_breakers)).select("line", "pos")
 
 
+# Sorts of a plain column of text lines (no file or offset): the lines are
+# parsed, malformed ones dropped, and a row sequence number closes the sort key
+# so that a hot repeated line can still be split across range partitions.
+
+_SEQ = "__seq"
+
+
+def _numbered_valid(parsed: DataFrame, *cols: str) -> DataFrame:
+    return valid(parsed).select(*cols, F.monotonically_increasing_id().alias(_SEQ))
+
+
+def sort_by_value_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """num, label, pos for a column of label-number lines; malformed lines dropped."""
+    rows = _numbered_valid(parse_label_numbers(lines, line), "num", "label")
+    return sort_by_value_rows(rows, [asc(_SEQ)])
+
+
+def secondary_sort_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """k1, k2, pos for a column of integer-pair lines; malformed lines dropped."""
+    rows = _numbered_valid(parse_int_pairs(lines, line), "k1", "k2")
+    return secondary_sort_rows(rows, [asc(_SEQ)])
+
+
+def sort_lines_numeric_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """line, pos for a column of integer-pair lines; malformed lines dropped."""
+    parsed = parse_int_pairs(lines.select(F.col(line).alias("line")), "line")
+    rows = _numbered_valid(parsed, "line", "k1", "k2")
+    return sort_lines_numeric_rows(rows, [asc(_SEQ)])
+
+
 # Jobs over the landing zone.
 
 
