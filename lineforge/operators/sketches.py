@@ -1,8 +1,15 @@
 """Approximate summaries with stated error bounds.
 
-``distinct_estimate`` uses Spark's HyperLogLog++ aggregate, which merges
-register arrays in the partial aggregation, so only one small sketch per task
-crosses the shuffle.
+``distinct_estimate`` is a HyperLogLog sketch (Flajolet et al. 2007) built from
+plain aggregations: each value's 64-bit ``xxhash64`` picks one of ``2^p``
+registers by its top ``p`` bits and offers the rank of the first set bit of the
+rest; registers keep the maximum (partially aggregated in every task, so at
+most ``2^p`` rows per task cross the shuffle). The estimate is Ertl's improved
+estimator ("New cardinality estimation algorithms for HyperLogLog sketches",
+2017), which needs no empirical bias tables and is accurate from small to
+large cardinalities; its inputs are the counts of registers per rank, at most
+``66 - p`` numbers. With ``p = 16`` the relative standard error is about
+1.04 / 256, roughly 0.4%.
 
 ``frequent_items`` uses Misra-Gries summaries (Misra and Gries 1982; merging
 as in Agarwal et al., "Mergeable Summaries", 2012). Each task summarises its
@@ -24,14 +31,70 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of HyperLogLog++; 0.005 selects 2^16
-# registers, so a 2% relative error lies four standard deviations out.
-DISTINCT_RSD = 0.005
+# Register index bits of the distinct-count sketch: 2^16 registers.
+HLL_PRECISION = 16
+
+
+def _sigma(x: float) -> float:
+    if x == 1.0:
+        return math.inf
+    y, z = 1.0, x
+    while True:
+        x *= x
+        z_next = z + x * y
+        y += y
+        if z_next == z:
+            return z
+        z = z_next
+
+
+def _tau(x: float) -> float:
+    if x == 0.0 or x == 1.0:
+        return 0.0
+    y, z = 1.0, 1.0 - x
+    while True:
+        x = math.sqrt(x)
+        y *= 0.5
+        z_next = z - (1.0 - x) ** 2 * y
+        if z_next == z:
+            return z / 3.0
+        z = z_next
+
+
+def hll_estimate(rank_counts: dict[int, int], p: int) -> float:
+    """Ertl's improved estimate from ``rank -> number of registers`` (rank 0 = empty)."""
+    m = 1 << p
+    q = 64 - p
+    counts = [rank_counts.get(k, 0) for k in range(q + 2)]
+    counts[0] = m - sum(counts[1:])
+    total = m * _tau(1.0 - counts[q + 1] / m)
+    for k in range(q, 0, -1):
+        total = 0.5 * (total + counts[k])
+    total += m * _sigma(counts[0] / m)
+    alpha_inf = 1.0 / (2.0 * math.log(2.0))
+    return alpha_inf * m * m / total
+
+
+def register_ranks(df: DataFrame, col: str, p: int = HLL_PRECISION) -> DataFrame:
+    """HyperLogLog registers of the non-null ``col`` values: (register, rank)."""
+    h = F.xxhash64(F.col(col))
+    register = F.shiftrightunsigned(h, 64 - p)
+    rest = F.shiftleft(h, p)
+    # Rank = leading zeros of the remaining bits plus one; all-zero bits rank q + 1.
+    rank = F.when(rest == 0, F.lit(64 - p + 1)).otherwise(F.lit(65) - F.length(F.bin(rest)))
+    return (
+        df.where(F.col(col).isNotNull())
+        .select(register.alias("register"), rank.alias("rank"))
+        .groupBy("register")
+        .agg(F.max("rank").alias("rank"))
+    )
 
 
-def distinct_estimate(df: DataFrame, col: str, name: str = "estimate", rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(df: DataFrame, col: str, name: str = "estimate", p: int = HLL_PRECISION) -> DataFrame:
     """One row: ``name`` = estimated number of distinct non-null ``col`` values."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+    histogram = register_ranks(df, col, p).groupBy("rank").count().collect()
+    estimate = hll_estimate({r["rank"]: r["count"] for r in histogram}, p)
+    return df.sparkSession.createDataFrame([(float(estimate),)], f"{name} double")
 
 
 def _trim(counts: pd.Series, k: int) -> pd.Series:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.operators.ingest import parse_int_pairs, parse_label_numbers, require_all_valid, valid
+from lineforge.operators.partitioning import ensure_parallelism
 from lineforge.operators.ordering import SortKey, asc, desc, ordered, with_position
 from lineforge.plans.records import (
     LOCATION,
@@ -100,21 +101,25 @@ def _numbered_valid(parsed: DataFrame, *cols: str) -> DataFrame:
     return valid(parsed).select(*cols, F.monotonically_increasing_id().alias(_SEQ))
 
 
+def _spread(lines: DataFrame, line: str) -> DataFrame:
+    return ensure_parallelism(lines.select(F.col(line).alias("line")))
+
+
 def sort_by_value_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """num, label, pos for a column of label-number lines; malformed lines dropped."""
-    rows = _numbered_valid(parse_label_numbers(lines, line), "num", "label")
+    rows = _numbered_valid(parse_label_numbers(_spread(lines, line)), "num", "label")
     return sort_by_value_rows(rows, [asc(_SEQ)])
 
 
 def secondary_sort_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """k1, k2, pos for a column of integer-pair lines; malformed lines dropped."""
-    rows = _numbered_valid(parse_int_pairs(lines, line), "k1", "k2")
+    rows = _numbered_valid(parse_int_pairs(_spread(lines, line)), "k1", "k2")
     return secondary_sort_rows(rows, [asc(_SEQ)])
 
 
 def sort_lines_numeric_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """line, pos for a column of integer-pair lines; malformed lines dropped."""
-    parsed = parse_int_pairs(lines.select(F.col(line).alias("line")), "line")
+    parsed = parse_int_pairs(_spread(lines, line))
     rows = _numbered_valid(parsed, "line", "k1", "k2")
     return sort_lines_numeric_rows(rows, [asc(_SEQ)])
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lineforge.operators import sketches
 from lineforge.operators.grouping import count_by_key
 from lineforge.operators.joins import join_bounded
+from lineforge.operators.partitioning import ensure_parallelism
 from lineforge.operators.ordering import asc, desc, ordered, with_position
 from lineforge.operators.text import token_trace, tokenize, words
 from lineforge.sources.landing import LandingZone, current_files, current_lines, distinct_lines
@@ -52,9 +53,14 @@ def documents_words(documents: DataFrame, text: str = "text") -> DataFrame:
     return words(documents, text)
 
 
+def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents table (doc_id, text, ...), spread if it scans too narrowly."""
+    return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"))
+
+
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over ``documents.text`` with ``pos`` in descending byte order."""
-    documents = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+    documents = read_documents(spark, tables_dir)
     counts = word_counts(documents_words(documents))
     return with_position(counts, WORD_ORDER).select("word", "cnt", "pos")
 
@@ -67,7 +73,7 @@ def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_trace_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of ``documents.text`` with its line's byte offset: doc_id, line_offset, idx, word."""
-    documents = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+    documents = read_documents(spark, tables_dir)
     return token_trace(documents, "doc_id", "text")
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.operators.joins import bounded_broadcast
+from lineforge.operators.partitioning import ensure_parallelism
 
 # Dataset folder name and the table holding the lines of its files.
 LINES_TABLES = {"corpus": "corpus_lines", "scores": "score_lines", "pairs": "pair_lines"}
@@ -53,9 +54,19 @@ class LandingZone:
         return self.table(LANDINGS_TABLE)
 
     def lines(self, dataset: str) -> DataFrame:
+        """The lines table of ``dataset``.
+
+        If the table scans into fewer partitions than the cluster's parallelism,
+        it is spread by ``(file_id, offset)`` and its repeated rows are dropped
+        on that partitioning at once (no further shuffle). The de-duplication
+        also keeps later line filters above the spread, so parsing runs in
+        parallel instead of inside the narrow scan.
+        """
         if dataset not in LINES_TABLES:
             raise ValueError(f"unknown dataset {dataset!r}; expected one of {sorted(LINES_TABLES)}")
-        return self.table(LINES_TABLES[dataset])
+        table = self.table(LINES_TABLES[dataset])
+        spread = ensure_parallelism(table, "file_id", "offset")
+        return table if spread is table else distinct_lines(spread)
 
 
 def file_name(path: Column | str) -> Column:
