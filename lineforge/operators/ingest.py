@@ -25,6 +25,10 @@ from lineforge.functions.records import (
 )
 
 
+# Internal flag: true when every parsed value of the line is present.
+_OK = "__parsed"
+
+
 def _problem_struct(field_name: Column, reason: Column) -> Column:
     return F.struct(field_name.cast("string").alias("field"), reason.cast("string").alias("reason"))
 
@@ -34,9 +38,8 @@ def parse_label_numbers(df: DataFrame, line: str = "line") -> DataFrame:
     parts = leading_fields(line)
     number = field(parts, 1)
     reason = F.when(F.col(line).isNull(), F.lit(NULL_LINE)).otherwise(integer_problem(number, "long"))
-    return df.withColumns(
-        {"num": integer_value(number, "long"), "label": field(parts, 0), "reason": reason}
-    )
+    num = integer_value(number, "long")
+    return df.withColumns({"num": num, "label": field(parts, 0), "reason": reason, _OK: num.isNotNull()})
 
 
 def parse_int_pairs(df: DataFrame, line: str = "line") -> DataFrame:
@@ -57,25 +60,27 @@ def parse_int_pairs(df: DataFrame, line: str = "line") -> DataFrame:
         .when(k1_problem.isNotNull(), _problem_struct(F.lit("k1"), k1_problem))
         .when(k2_problem.isNotNull(), _problem_struct(F.lit("k2"), k2_problem))
     )
-    return df.withColumns(
-        {
-            "k1": integer_value(k1_text, "int"),
-            "k2": integer_value(k2_text, "int"),
-            "__problem": problem,
-        }
-    ).withColumns(
-        {"field": F.col("__problem.field"), "reason": F.col("__problem.reason")}
-    ).drop("__problem")
+    k1 = integer_value(k1_text, "int")
+    k2 = integer_value(k2_text, "int")
+    return (
+        df.withColumns({"k1": k1, "k2": k2, "__problem": problem, _OK: k1.isNotNull() & k2.isNotNull()})
+        .withColumns({"field": F.col("__problem.field"), "reason": F.col("__problem.reason")})
+        .drop("__problem")
+    )
 
 
 def valid(parsed: DataFrame) -> DataFrame:
-    """Rows whose line parsed, without the quarantine columns."""
-    return parsed.where(F.col("reason").isNull()).drop("reason", "field")
+    """Rows whose line parsed, without the quarantine columns.
+
+    A line is valid exactly when all its parsed values are non-null, which is
+    cheaper to test than the reason code.
+    """
+    return parsed.where(F.col(_OK)).drop("reason", "field", _OK)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Rows whose line is malformed, with their reason."""
-    return parsed.where(F.col("reason").isNotNull())
+    return parsed.where(~F.col(_OK)).drop(_OK)
 
 
 class MalformedLineError(ValueError):

@@ -140,8 +140,13 @@ def current_lines(zone: LandingZone, dataset: str, with_path: bool = False) -> D
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop repeated ``(file_id, offset)`` rows, which are copies of one line."""
-    return lines.dropDuplicates(["file_id", "offset"])
+    """Drop repeated ``(file_id, offset)`` rows, which are copies of one line.
+
+    Rows equal on ``(file_id, offset)`` are equal in full, so whole rows are
+    compared: the aggregate then only has grouping keys and runs as a hash
+    aggregate, and Catalyst removes it when its input is already distinct.
+    """
+    return lines.dropDuplicates()
 
 
 def folder_lines(zone: LandingZone, dataset: str) -> DataFrame:
