@@ -19,11 +19,15 @@ def target_parallelism(df: DataFrame) -> int:
 
 
 def ensure_parallelism(df: DataFrame, *cols: str) -> DataFrame:
-    """``df``, spread over the default parallelism if it has fewer partitions.
+    """``df``, hash-spread on ``cols`` over the default parallelism if it has fewer partitions.
 
-    With ``cols``, rows are hash-partitioned on them; otherwise round-robin.
+    Hashing a key is deterministic by itself; a round-robin spread would first
+    sort every input partition to make retries repeatable, which is a full sort
+    inside the narrow scan.
     """
+    if not cols:
+        raise ValueError("spreading needs at least one column to hash")
     target = target_parallelism(df)
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *cols) if cols else df.repartition(target)
+    return df.repartition(target, *cols)

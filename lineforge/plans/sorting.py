@@ -91,36 +91,34 @@ def sort_lines_numeric_rows(records: DataFrame, tie_breakers: Sequence[SortKey]
 
 
 # Sorts of a plain column of text lines (no file or offset): the lines are
-# parsed, malformed ones dropped, and a row sequence number closes the sort key
-# so that a hot repeated line can still be split across range partitions.
+# numbered as read, spread if the scan is narrow, parsed, and malformed ones
+# dropped. The number closes the sort key so that a hot repeated line can still
+# be split across range partitions; being assigned before the spread, it also
+# keeps the parsing filters from being pushed into a narrow scan.
 
 _SEQ = "__seq"
 
 
-def _numbered_valid(parsed: DataFrame, *cols: str) -> DataFrame:
-    return valid(parsed).select(*cols, F.monotonically_increasing_id().alias(_SEQ))
-
-
-def _spread(lines: DataFrame, line: str) -> DataFrame:
-    return ensure_parallelism(lines.select(F.col(line).alias("line")))
+def _numbered(lines: DataFrame, line: str) -> DataFrame:
+    numbered = lines.select(F.col(line).alias("line"), F.monotonically_increasing_id().alias(_SEQ))
+    return ensure_parallelism(numbered, _SEQ)
 
 
 def sort_by_value_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """num, label, pos for a column of label-number lines; malformed lines dropped."""
-    rows = _numbered_valid(parse_label_numbers(_spread(lines, line)), "num", "label")
+    rows = valid(parse_label_numbers(_numbered(lines, line))).select("num", "label", _SEQ)
     return sort_by_value_rows(rows, [asc(_SEQ)])
 
 
 def secondary_sort_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """k1, k2, pos for a column of integer-pair lines; malformed lines dropped."""
-    rows = _numbered_valid(parse_int_pairs(_spread(lines, line)), "k1", "k2")
+    rows = valid(parse_int_pairs(_numbered(lines, line))).select("k1", "k2", _SEQ)
     return secondary_sort_rows(rows, [asc(_SEQ)])
 
 
 def sort_lines_numeric_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """line, pos for a column of integer-pair lines; malformed lines dropped."""
-    parsed = parse_int_pairs(_spread(lines, line))
-    rows = _numbered_valid(parsed, "line", "k1", "k2")
+    rows = valid(parse_int_pairs(_numbered(lines, line))).select("line", "k1", "k2", _SEQ)
     return sort_lines_numeric_rows(rows, [asc(_SEQ)])
 
 

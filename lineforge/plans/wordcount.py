@@ -55,7 +55,7 @@ def documents_words(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents table (doc_id, text, ...), spread if it scans too narrowly."""
-    return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"))
+    return ensure_parallelism(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"), "doc_id")
 
 
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

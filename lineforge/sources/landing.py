@@ -66,7 +66,11 @@ class LandingZone:
             raise ValueError(f"unknown dataset {dataset!r}; expected one of {sorted(LINES_TABLES)}")
         table = self.table(LINES_TABLES[dataset])
         spread = ensure_parallelism(table, "file_id", "offset")
-        return table if spread is table else distinct_lines(spread)
+        if spread is table:
+            return table
+        # Keyed on (file_id, offset) only, so ``line`` is an aggregate output and
+        # filters on it cannot be pushed below the spread into the narrow scan.
+        return spread.dropDuplicates(["file_id", "offset"])
 
 
 def file_name(path: Column | str) -> Column:
