@@ -98,3 +98,34 @@ def require_all_valid(parsed: DataFrame, location: list[str], line: str = "line"
         row = bad[0].asDict()
         where = ", ".join(f"{c}={row[c]!r}" for c in location)
         raise MalformedLineError(f"malformed line at {where}: {row[line]!r} ({row['reason']})")
+
+
+def _fail_on_problem(parsed: DataFrame, line: str) -> Column:
+    message = F.concat(F.lit("malformed line ("), F.col("reason"), F.lit("): "), F.coalesce(F.col(line), F.lit("<null>")))
+    return F.when(F.col("reason").isNotNull(), F.raise_error(message))
+
+
+def ingest_label_numbers(df: DataFrame, line: str = "line") -> DataFrame:
+    """``num long``, ``label string`` for every line; a malformed line fails the job.
+
+    The check runs inside the plan (``raise_error``), so the job fails when the
+    parsed columns are computed, naming the line. Use :func:`parse_label_numbers`
+    with :func:`valid` / :func:`rejected` to quarantine instead.
+    """
+    parsed = parse_label_numbers(df, line)
+    num = F.coalesce(_fail_on_problem(parsed, line).cast("long"), F.col("num"))
+    return parsed.select(num.alias("num"), F.col("label"))
+
+
+def ingest_int_pairs(df: DataFrame, line: str = "line") -> DataFrame:
+    """``k1 int``, ``k2 int`` for every line; a malformed line fails the job."""
+    parsed = parse_int_pairs(df, line)
+    k1 = F.coalesce(_fail_on_problem(parsed, line).cast("int"), F.col("k1"))
+    return parsed.select(k1.alias("k1"), F.col("k2"))
+
+
+def derive_line_keys(df: DataFrame, line: str = "line") -> DataFrame:
+    """``df`` with the integer keys ``k1``, ``k2`` of ``line`` added; malformed lines fail."""
+    parsed = parse_int_pairs(df, line)
+    k1 = F.coalesce(_fail_on_problem(parsed, line).cast("int"), F.col("k1"))
+    return parsed.withColumn("k1", k1).drop("reason", "field", _OK)

@@ -38,7 +38,8 @@ from lineforge.plans.records import (
     with_bucket,
 )
 from lineforge.sources.landing import LandingZone
-from lineforge.sources.textfiles import key_value_text, write_key_value, write_lines, write_partitioned_lines
+from lineforge.operators.sharding import write_sorted_buckets
+from lineforge.sources.textfiles import key_value_text, write_key_value, write_lines
 
 LOCATION_KEYS = [asc("file_id"), asc("offset")]
 
@@ -221,8 +222,9 @@ def export_secondary_sort_sharded(
 ) -> None:
     """Write ``bucket=<b>/`` folders of ``k1<TAB>k2`` lines, each in secondary-sort order."""
     zone = LandingZone(spark, tables_dir)
-    rows = _sorted(with_bucket(_located(zone, "pairs", "k1", "k2"), n), [asc("bucket"), *secondary_order()])
-    write_partitioned_lines(rows, ["bucket"], key_value_text("k1", "k2"), output_path)
+    rows = _located(zone, "pairs", "k1", "k2")
+    order = [*secondary_order(), *LOCATION_KEYS]
+    write_sorted_buckets(rows, "k1", order, n, key_value_text("k1", "k2"), output_path, distinct_on=LOCATION)
     pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
 
 
@@ -231,8 +233,7 @@ def export_sort_lines_numeric_sharded(
 ) -> None:
     """Write ``bucket=<b>/`` folders of the valid pair lines, each in numeric order."""
     zone = LandingZone(spark, tables_dir)
-    rows = _sorted(
-        with_bucket(_located(zone, "pairs", "line", "k1", "k2"), n), [asc("bucket"), *numeric_line_order()]
-    )
-    write_partitioned_lines(rows, ["bucket"], F.col("line"), output_path)
+    rows = _located(zone, "pairs", "line", "k1", "k2")
+    order = [*numeric_line_order(), *LOCATION_KEYS]
+    write_sorted_buckets(rows, "k1", order, n, F.col("line"), output_path, distinct_on=LOCATION)
     pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
