@@ -16,9 +16,9 @@ from lineforge.operators.grouping import count_by_key
 from lineforge.operators.joins import join_bounded
 from lineforge.operators.partitioning import ensure_parallelism
 from lineforge.operators.ordering import asc, desc, ordered, with_position
-from lineforge.operators.text import token_trace, tokenize, words
+from lineforge.operators.text import token_trace, tokenize, weighted_words, words
 from lineforge.sources.landing import LandingZone, current_files, current_lines, distinct_lines
-from lineforge.sources.textfiles import key_value_text, write_key_value, write_lines
+from lineforge.sources.textfiles import write_key_value, write_lines
 
 # Order of a word count: words descending by bytes.
 WORD_ORDER = [desc("word")]
@@ -42,9 +42,25 @@ def word_counts(tokens: DataFrame) -> DataFrame:
     return count_by_key(tokens, "word", "cnt")
 
 
+def corpus_word_counts(zone: LandingZone, by_file: bool = False) -> DataFrame:
+    """word, cnt (with ``file_id`` first when ``by_file``) over the corpus folder.
+
+    When the lines table is spread because it scans narrowly, its copies are
+    already gone and tokens are simply counted. Otherwise the copies are
+    accounted for with :func:`weighted_words`, so the line text is never
+    shuffled; only the keys and the partial word counts are.
+    """
+    keep = ["file_id"] if by_file else []
+    group = [*keep, "word"]
+    if zone.scans_narrowly("corpus"):
+        return count_by_key(tokenize(corpus_lines(zone), "line", keep=keep), group, "cnt")
+    weighted = weighted_words(current_lines(zone, "corpus"), "line", ["file_id", "offset"], keep=keep)
+    return weighted.groupBy(*group).agg(F.sum("weight").cast("long").alias("cnt"))
+
+
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus word counts with ``pos`` in descending byte order of words."""
-    counts = word_counts(corpus_words(LandingZone(spark, tables_dir)))
+    counts = corpus_word_counts(LandingZone(spark, tables_dir))
     return with_position(counts, WORD_ORDER).select("word", "cnt", "pos")
 
 
@@ -80,14 +96,14 @@ def token_trace_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term counts per current corpus file: path, word, cnt."""
     zone = LandingZone(spark, tables_dir)
-    per_file = count_by_key(tokenize(corpus_lines(zone), "line", keep=["file_id"]), ["file_id", "word"], "cnt")
+    per_file = corpus_word_counts(zone, by_file=True)
     files = current_files(zone.landings(), "corpus").select("file_id", "path")
     return join_bounded(per_file, files, "file_id").select("path", "word", "cnt")
 
 
 def word_frequency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus words ranked by count descending, then word ascending: word, cnt, pos."""
-    counts = word_counts(corpus_words(LandingZone(spark, tables_dir)))
+    counts = corpus_word_counts(LandingZone(spark, tables_dir))
     return with_position(counts, FREQUENCY_ORDER).select("word", "cnt", "pos")
 
 
@@ -99,8 +115,12 @@ def sort_text_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_word_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct corpus words (HyperLogLog++), one row: words."""
-    return sketches.distinct_estimate(corpus_words(LandingZone(spark, tables_dir)), "word", "words")
+    """Estimated number of distinct corpus words (HyperLogLog), one row: words.
+
+    Repeated lines cannot change the set of words, so they are not dropped.
+    """
+    lines = current_lines(LandingZone(spark, tables_dir), "corpus")
+    return sketches.distinct_estimate(words(lines, "line"), "word", "words")
 
 
 # Frequency threshold and error bound of the frequent-word report, as shares
@@ -118,13 +138,13 @@ def frequent_words_approx(
 
 def export_word_count(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write ``word<TAB>count`` lines, words descending, to a new folder."""
-    counts = word_counts(corpus_words(LandingZone(spark, tables_dir)))
+    counts = corpus_word_counts(LandingZone(spark, tables_dir))
     write_key_value(ordered(counts, WORD_ORDER), "word", "cnt", output_path)
 
 
 def export_word_frequency_rank(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write ``count<TAB>word`` lines, most frequent first, to a new folder."""
-    counts = word_counts(corpus_words(LandingZone(spark, tables_dir)))
+    counts = corpus_word_counts(LandingZone(spark, tables_dir))
     write_key_value(ordered(counts, FREQUENCY_ORDER), "cnt", "word", output_path)
 
 
@@ -137,6 +157,7 @@ def export_sort_text_desc(spark: SparkSession, tables_dir: str, output_path: str
 
 __all__ = [
     "corpus_lines",
+    "corpus_word_counts",
     "corpus_words",
     "distinct_word_estimate",
     "documents_words",
@@ -144,7 +165,6 @@ __all__ = [
     "export_word_count",
     "export_word_frequency_rank",
     "frequent_words_approx",
-    "key_value_text",
     "sort_text_desc",
     "token_trace_documents",
     "tokenize_corpus",

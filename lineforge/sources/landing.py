@@ -53,6 +53,11 @@ class LandingZone:
     def landings(self) -> DataFrame:
         return self.table(LANDINGS_TABLE)
 
+    def scans_narrowly(self, dataset: str) -> bool:
+        """True when the lines table of ``dataset`` is spread (and so already de-duplicated)."""
+        table = self.table(LINES_TABLES[dataset])
+        return ensure_parallelism(table, "file_id", "offset") is not table
+
     def lines(self, dataset: str) -> DataFrame:
         """The lines table of ``dataset``.
 

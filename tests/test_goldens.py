@@ -203,3 +203,25 @@ def test_null_sink_values_are_rejected(spark, scratch):
     df = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
     with pytest.raises(Exception, match="null key"):
         write_key_value(df, "k", "v", str(scratch / "out"))
+
+
+@pytest.mark.parametrize("max_repeated", [None, 0])
+def test_weighted_words_count_each_line_once(spark, max_repeated):
+    from lineforge.operators.text import weighted_words
+
+    rows = [
+        (1, 0, "a b a"),
+        (1, 0, "a b a"),
+        (1, 0, "a b a"),
+        (1, 6, "a b a"),
+        (2, 0, "c"),
+        (2, 2, None),
+        (2, 2, None),
+        (3, 0, "d d"),
+        (3, 0, "d d"),
+    ]
+    lines = spark.createDataFrame(rows, "file_id long, offset long, line string")
+    weighted = weighted_words(lines, "line", ["file_id", "offset"], keep=["file_id"], max_repeated=max_repeated)
+    counts = weighted.groupBy("file_id", "word").sum("weight").collect()
+    got = {(r[0], r[1]): r[2] for r in counts if r[2] != 0}
+    assert got == {(1, "a"): 4, (1, "b"): 2, (2, "c"): 1, (3, "d"): 2}
