@@ -53,37 +53,41 @@ def token_trace(df: DataFrame, id_col: str, text_col: str, with_line: bool = Fal
 _COPIES = "__copies"
 
 
-def weighted_words(
+def weighted_lines(
     lines: DataFrame,
-    col: str,
     keys: Sequence[str],
-    keep: Sequence[str] = (),
-    word: str = "word",
     max_repeated: int | None = None,
 ) -> DataFrame:
-    """Token rows with a ``weight`` so that summed weights count each distinct line once.
+    """``lines`` plus a ``weight`` column so that summed weights count each distinct line once.
 
     ``lines`` may repeat rows, and rows equal on ``keys`` are copies of one line.
     Instead of shuffling every line's text to drop the copies, only the keys are
     shuffled (with partial aggregation) to find the lines that occur more than
-    once. Every row then contributes its tokens with weight 1, and each repeated
-    line contributes its tokens once more with weight ``1 - copies``. The repeated
-    keys are broadcast when there are at most ``max_repeated`` of them; beyond that
-    the copies are dropped with an ordinary de-duplicating shuffle.
-
-    Columns: ``keep``, ``word``, ``weight`` (bigint).
+    once. Every row then has weight 1, and each repeated line appears once more
+    with weight ``1 - copies``. The repeated keys are broadcast when there are at
+    most ``max_repeated`` of them (default: the broadcast bound); beyond that the
+    copies are dropped with an ordinary de-duplicating shuffle and every weight
+    is 1.
     """
     bound = {} if max_repeated is None else {"max_rows": max_repeated}
-    repeated = (
-        lines.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COPIES)).where(F.col(_COPIES) > 1)
-    )
+    repeated = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COPIES)).where(F.col(_COPIES) > 1)
     repeated = materialize(repeated, "repeated-lines")
+    one = F.lit(1).cast("long").alias("weight")
     if not has_at_most(repeated, **bound):
-        distinct = lines.dropDuplicates()
-        return distinct.select(*keep, F.explode(token_array(col)).alias(word), F.lit(1).cast("long").alias("weight"))
-    every = lines.select(*keep, F.explode(token_array(col)).alias(word), F.lit(1).cast("long").alias("weight"))
+        return lines.dropDuplicates().select("*", one)
     once_each = lines.join(F.broadcast(repeated), list(keys)).dropDuplicates()
-    extra = once_each.select(
-        *keep, F.explode(token_array(col)).alias(word), (F.lit(1) - F.col(_COPIES)).cast("long").alias("weight")
-    )
-    return every.unionByName(extra)
+    extra = once_each.select(*lines.columns, (F.lit(1) - F.col(_COPIES)).cast("long").alias("weight"))
+    return lines.select("*", one).unionByName(extra)
+
+
+def weighted_words(
+    lines: DataFrame,
+    col: str,
+    keys: Sequence[str],
+    keep: Sequence[str] = (),
+    word: str = "word",
+    max_repeated: int | None = None,
+) -> DataFrame:
+    """Token rows of :func:`weighted_lines`: ``keep``, ``word``, ``weight``."""
+    weighted = weighted_lines(lines, keys, max_repeated)
+    return weighted.select(*keep, F.explode(token_array(col)).alias(word), "weight")

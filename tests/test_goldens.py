@@ -225,3 +225,14 @@ def test_weighted_words_count_each_line_once(spark, max_repeated):
     counts = weighted.groupBy("file_id", "word").sum("weight").collect()
     got = {(r[0], r[1]): r[2] for r in counts if r[2] != 0}
     assert got == {(1, "a"): 4, (1, "b"): 2, (2, "c"): 1, (3, "d"): 2}
+
+
+@pytest.mark.parametrize("max_repeated", [None, 0])
+def test_weighted_lines_net_out_copies(spark, max_repeated):
+    from lineforge.operators.text import weighted_lines
+
+    rows = [(1, 0, "x"), (1, 0, "x"), (1, 2, "x"), (2, 0, None), (2, 0, None), (2, 0, None)]
+    lines = spark.createDataFrame(rows, "file_id long, offset long, line string")
+    weighted = weighted_lines(lines, ["file_id", "offset"], max_repeated)
+    per_file = {r[0]: r[1] for r in weighted.groupBy("file_id").sum("weight").collect()}
+    assert per_file == {1: 2, 2: 1}
