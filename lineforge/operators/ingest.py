@@ -25,8 +25,9 @@ from lineforge.functions.records import (
 )
 
 
-# Internal flag: true when every parsed value of the line is present.
-_OK = "__parsed"
+# Flag column: true when every parsed value of the line is present.
+PARSED = "__parsed"
+_OK = PARSED
 
 
 def _problem_struct(field_name: Column, reason: Column) -> Column:

@@ -10,8 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.plans.records import pair_rejects, score_rejects, valid_pairs, valid_scores
-from lineforge.sources.landing import LandingZone
+from lineforge.operators.ingest import PARSED
+from lineforge.operators.joins import has_at_most
+from lineforge.plans.records import (
+    pair_records,
+    pair_rejects,
+    score_records,
+    score_rejects,
+    valid_pairs,
+    valid_scores,
+)
+from lineforge.sources.landing import LandingZone, current_files
 
 
 def ingest_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +71,29 @@ def export_ingested_pairs(spark: SparkSession, tables_dir: str, table_path: str,
     zone = LandingZone(spark, tables_dir)
     valid_pairs(zone, "k1", "k2").write.mode("errorifexists").parquet(table_path)
     pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
+
+
+def reject_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and quarantined lines of every current scores and pairs file.
+
+    Columns: dataset, path, file_id, lines, rejected. Empty files report zeros,
+    so a producer that sends only broken lines, or nothing, stands out.
+    """
+    zone = LandingZone(spark, tables_dir)
+    per_dataset = []
+    for dataset, records in (("scores", score_records), ("pairs", pair_records)):
+        files = current_files(zone.landings(), dataset).select("dataset", "path", "file_id")
+        parsed = records(zone).select("file_id", "offset", (~F.col(PARSED)).alias("bad")).dropDuplicates()
+        sizes = parsed.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum(F.col("bad").cast("long")).alias("rejected")
+        )
+        per_file = F.broadcast(sizes) if has_at_most(files) else sizes
+        per_dataset.append(files.join(per_file, "file_id", "left"))
+    rows = per_dataset[0].unionByName(per_dataset[1])
+    return rows.select(
+        "dataset",
+        "path",
+        "file_id",
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
+    )

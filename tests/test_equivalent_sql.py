@@ -19,6 +19,7 @@ QUERIES = {
     "reject_score_lines": ingest.reject_score_lines,
     "reject_pair_lines": ingest.reject_pair_lines,
     "reject_summary": ingest.reject_summary,
+    "reject_rate_by_file": ingest.reject_rate_by_file,
     "word_count": wordcount.word_count,
     "word_count_documents": wordcount.word_count_documents,
     "tokenize": wordcount.tokenize_corpus,
