@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.functions.offsets import piece_starts
 from lineforge.functions.tokens import token_array
 from lineforge.operators.joins import has_at_most
 from lineforge.operators.scratch import materialize
@@ -33,14 +34,14 @@ def split_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     earlier LF counting one) and ``line``. A CR stays part of its line and blank
     lines still advance the offset. Null text gives no rows.
 
-    The offsets are a running sum over the lines of one text, so rows are
-    grouped by ``id_col``; a text is a single input row, so no group is larger
-    than the largest text.
+    Offsets are computed inside each row from the lines' byte lengths, so the
+    texts are never shuffled.
     """
-    lines = df.select(id_col, F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
-    earlier = Window.partitionBy(id_col).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(F.octet_length("line") + 1).over(earlier), F.lit(0)).cast("long")
-    return lines.select(id_col, offset.alias("line_offset"), "line")
+    parts = F.split(F.col(text_col), "\n")
+    placed = F.arrays_zip(parts.alias("line"), piece_starts(parts).alias("line_offset"))
+    return df.select(id_col, F.explode(placed).alias("__piece")).select(
+        id_col, F.col("__piece.line_offset").alias("line_offset"), F.col("__piece.line").alias("line")
+    )
 
 
 def token_trace(df: DataFrame, id_col: str, text_col: str, with_line: bool = False) -> DataFrame:

@@ -19,7 +19,6 @@ ROW_LEVEL_QUERIES = {
     "count_by_k1": grouping.count_by_k1,
     "group_ordered_values": grouping.group_ordered_values,
     "first_row_per_k1": grouping.first_row_per_k1,
-    "token_trace_documents": wordcount.token_trace_documents,
 }
 
 
@@ -66,3 +65,10 @@ def test_strict_ingestion_fails_in_the_plan(spark):
 def test_sorting_module_exports_presets():
     assert [k.name for k in sorting.secondary_order()] == ["k1", "k2"]
     assert sorting.secondary_order()[1].descending
+
+
+def test_token_trace_does_not_shuffle_texts(spark, small_tables):
+    plan = _plan(wordcount.token_trace_documents(spark, small_tables))
+    assert "Window" not in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
+    assert all("doc_id" in line and "REPARTITION_BY_NUM" in line for line in exchanges)
