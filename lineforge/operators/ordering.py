@@ -64,6 +64,7 @@ def ordered(
     df: DataFrame,
     keys: Sequence[SortKey],
     distinct_on: Sequence[str] | None = None,
+    stage_input: bool = False,
 ) -> DataFrame:
     """``df`` in the total order ``keys``, dropping repeats of ``distinct_on``.
 
@@ -71,7 +72,14 @@ def ordered(
     another (for example a line's file and offset). The repeats are dropped
     inside the range partitions the sort creates, so the whole operator is a
     single shuffle.
+
+    A range exchange evaluates its input twice: once to sample the key
+    boundaries and once to shuffle. With ``stage_input`` the input is first
+    written once under the checkpoint folder, so an expensive input (scanning
+    and parsing text into a few narrow columns) is computed only once.
     """
+    if stage_input:
+        df = materialize(df, "sort-input")
     cols = _columns(keys)
     if not distinct_on:
         return df.orderBy(*cols)
@@ -116,6 +124,7 @@ def with_position(
     distinct_on: Sequence[str] | None = None,
     within: Sequence[str] | None = None,
     name: str = "pos",
+    stage_input: bool = False,
 ) -> DataFrame:
     """Rows of ``df`` with ``name`` = 1-based position in the order ``keys``.
 
@@ -124,7 +133,7 @@ def with_position(
     frame reads the materialised sorted rows; its own row order is unspecified,
     the position column carries the order.
     """
-    sorted_df = ordered(df, keys, distinct_on)
+    sorted_df = ordered(df, keys, distinct_on, stage_input)
     tagged = sorted_df.select(
         "*",
         F.spark_partition_id().alias(_PART),

@@ -64,7 +64,7 @@ def flatten_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = valid_pairs_undeduplicated(LandingZone(spark, tables_dir), "k1", "k2")
     keys = [asc("k1"), desc("k2"), *LOCATION_KEYS]
-    placed = with_position(rows, keys, distinct_on=LOCATION, within=["k1"], name="__pos")
+    placed = with_position(rows, keys, distinct_on=LOCATION, within=["k1"], name="__pos", stage_input=True)
     return placed.select(
         F.col("k1").cast("string").alias("k1"),
         (F.col("__pos") - 1).cast("int").alias("idx"),

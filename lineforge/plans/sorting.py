@@ -9,7 +9,9 @@
 Each sort is one range exchange. Repeated ``(file_id, offset)`` rows are
 dropped inside the range partitions, and ``(file_id, offset)`` close every
 sort key so that the range boundaries can split any hot value (the pairs
-folder's most common ``k1`` holds about a tenth of all lines).
+folder's most common ``k1`` holds about a tenth of all lines). The parsed,
+narrow sort input is staged once, so the range sampling pass does not scan
+and parse the text a second time.
 
 Query functions return the rows with ``pos``; ``export_*`` functions write
 text folders (globally ordered part files, or one sub-folder per shard) plus a
@@ -70,7 +72,8 @@ def _located(zone: LandingZone, kind: str, *cols: str) -> DataFrame:
 
 
 def _positions(rows: DataFrame, keys: Sequence[SortKey], out: Sequence[str], within: Sequence[str] | None = None) -> DataFrame:
-    return with_position(rows, [*keys, *LOCATION_KEYS], distinct_on=LOCATION, within=within).select(*out, "pos")
+    keys = [*keys, *LOCATION_KEYS]
+    return with_position(rows, keys, distinct_on=LOCATION, within=within, stage_input=True).select(*out, "pos")
 
 
 # Sorts of already-parsed rows, usable with any source of records.
@@ -178,7 +181,7 @@ def sort_lines_numeric_strict(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _sorted(rows: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
-    return ordered(rows, [*keys, *LOCATION_KEYS], distinct_on=LOCATION)
+    return ordered(rows, [*keys, *LOCATION_KEYS], distinct_on=LOCATION, stage_input=True)
 
 
 def export_sort_by_value(
