@@ -201,18 +201,27 @@ class IncrementalIngest(_LandingJob):
         finally:
             parsed.unpersist()
 
-    def _current(self, spark: SparkSession, table: str) -> DataFrame:
+    def _current(self, spark: SparkSession, table: str, up_to: int | None = None) -> DataFrame:
         store = self.store()
-        current = _current_per_path(store.read(spark, "applied")).select("file_id")
-        return store.read(spark, table).join(bounded_broadcast(current), "file_id", "left_semi")
+        current = _current_per_path(store.read(spark, "applied", up_to)).select("file_id")
+        return store.read(spark, table, up_to).join(bounded_broadcast(current), "file_id", "left_semi")
 
-    def table(self, spark: SparkSession) -> DataFrame:
+    def table(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
         """The typed rows of each path's current landing."""
-        return self._current(spark, "rows")
+        return self._current(spark, "rows", up_to)
 
-    def quarantine(self, spark: SparkSession) -> DataFrame:
+    def quarantine(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
         """Malformed lines of each path's current landing, with their reason."""
-        return self._current(spark, "quarantine")
+        return self._current(spark, "quarantine", up_to)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Snapshot the current rows and quarantine, so superseded rows are no longer read."""
+        store = self.store()
+        latest = store.latest_batch(spark)
+        if latest is None:
+            return
+        store.write_snapshot(spark, "rows", self.table(spark, latest), latest)
+        store.write_snapshot(spark, "quarantine", self.quarantine(spark, latest), latest)
 
 
 def _counts_of(lines: DataFrame) -> DataFrame:
@@ -236,11 +245,20 @@ class WordCountStream(_LandingJob):
         deltas = counts.groupBy("word").agg(F.sum("cnt").cast("long").alias("delta"))
         self.store().append("deltas", deltas, batch_id, attempt)
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """word, cnt over all landings applied so far."""
-        deltas = self.store().read(spark, "deltas")
+    def table(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:
+        """word, cnt over all landings applied so far (or up to batch ``up_to``)."""
+        deltas = self.store().read(spark, "deltas", up_to)
         return deltas.groupBy("word").agg(F.sum("delta").cast("long").alias("cnt")).where(F.col("cnt") > 0)
 
+    def compact(self, spark: SparkSession) -> None:
+        """Fold all deltas so far into one snapshot row per word."""
+        store = self.store()
+        latest = store.latest_batch(spark)
+        if latest is None:
+            return
+        folded = self.table(spark, latest).select("word", F.col("cnt").alias("delta"))
+        store.write_snapshot(spark, "deltas", folded, latest)
+
 
 @dataclass
 class WordCountMerge(WordCountStream):

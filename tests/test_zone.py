@@ -243,3 +243,26 @@ def test_word_count_merge_takes_back_replaced_versions(spark, zone, scratch):
     _write_log_chunks(spark, zone, log_dir, [[1], [2], [3, 4], [5]])
     _run(spark, job, log_dir, checkpoint)
     assert {r.word: r.cnt for r in job.table(spark).collect()} == _expected_word_counts()
+
+
+def test_compaction_keeps_results(spark, zone, scratch):
+    log_dir, checkpoint = scratch / "log", scratch / "checkpoint"
+    ingest_job = IncrementalIngest(zone, str(scratch / "pairs_store"), "pairs")
+    merge_job = WordCountMerge(zone, str(scratch / "merge_store"))
+    merge_log, merge_checkpoint = scratch / "merge_log", scratch / "merge_checkpoint"
+    _write_log_chunks(spark, zone, log_dir, [[20, 21]])
+    _run(spark, ingest_job, log_dir, checkpoint)
+    _write_log_chunks(spark, zone, merge_log, [[1, 2]])
+    _run(spark, merge_job, merge_log, merge_checkpoint)
+    ingest_job.compact(spark)
+    merge_job.compact(spark)
+    # Later landings replace a compacted path (p1 by 22, a.txt by 3).
+    _write_log_chunks(spark, zone, log_dir, [[22]])
+    _run(spark, ingest_job, log_dir, checkpoint)
+    _write_log_chunks(spark, zone, merge_log, [[3, 4, 5]])
+    _run(spark, merge_job, merge_log, merge_checkpoint)
+    got = sorted(tuple(r) for r in ingest_job.table(spark).collect())
+    assert got == sorted(tuple(r) for r in ingest.ingest_pair_lines(spark, zone).collect())
+    assert {r.word: r.cnt for r in merge_job.table(spark).collect()} == _expected_word_counts()
+    ingest_job.compact(spark)
+    assert sorted(tuple(r) for r in ingest_job.table(spark).collect()) == got
