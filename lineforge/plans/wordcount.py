@@ -81,6 +81,16 @@ def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_position(counts, WORD_ORDER).select("word", "cnt", "pos")
 
 
+def word_count_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per document language: lang, word, cnt (null language kept as a group).
+
+    Counting is partially aggregated per (lang, word) before the shuffle, so a
+    dominant language does not concentrate in one task.
+    """
+    documents = read_documents(spark, tables_dir)
+    return count_by_key(tokenize(documents, "text", keep=["lang"]), ["lang", "word"], "cnt")
+
+
 def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token occurrence of the corpus folder: file_id, offset, idx, word."""
     lines = corpus_lines(LandingZone(spark, tables_dir))
@@ -170,6 +180,7 @@ __all__ = [
     "tokenize_corpus",
     "word_count",
     "word_count_by_file",
+    "word_count_by_lang",
     "word_count_documents",
     "word_counts",
     "word_frequency_rank",

@@ -22,6 +22,7 @@ QUERIES = {
     "reject_rate_by_file": ingest.reject_rate_by_file,
     "word_count": wordcount.word_count,
     "word_count_documents": wordcount.word_count_documents,
+    "word_count_by_lang": wordcount.word_count_by_lang,
     "tokenize": wordcount.tokenize_corpus,
     "token_trace_documents": wordcount.token_trace_documents,
     "word_count_by_file": wordcount.word_count_by_file,
