@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lineforge.operators.ingest import MalformedLineError
 from lineforge.plans import grouping, ingest, landing, sorting, wordcount
@@ -266,3 +267,27 @@ def test_compaction_keeps_results(spark, zone, scratch):
     assert {r.word: r.cnt for r in merge_job.table(spark).collect()} == _expected_word_counts()
     ingest_job.compact(spark)
     assert sorted(tuple(r) for r in ingest_job.table(spark).collect()) == got
+
+
+@pytest.mark.parametrize("dataset", ["scores", "pairs"])
+def test_folder_lines_of_other_folders(spark, zone, dataset):
+    lines = landing.folder_lines(spark, zone, dataset)
+    if dataset == "scores":
+        parts = ingest.ingest_score_lines(spark, zone).count() + ingest.reject_score_lines(spark, zone).count()
+    else:
+        parts = ingest.ingest_pair_lines(spark, zone).count() + ingest.reject_pair_lines(spark, zone).count()
+    assert lines.count() == parts
+    assert lines.select("file_id", "offset").distinct().count() == parts
+
+
+@pytest.mark.parametrize("n", [3, 4, 127])
+def test_bucket_laws(spark, tables, n):
+    sizes = grouping.bucket_sizes(spark, tables, n=n).collect()
+    assert sum(r.lines for r in sizes) == ingest.ingest_pair_lines(spark, tables).count()
+    assert sum(r.keys for r in sizes) == grouping.count_by_k1(spark, tables).count()
+    tagged = grouping.bucket_by_key(spark, tables, n=n)
+    spread_keys = tagged.groupBy("k1").agg(F.count_distinct("bucket").alias("buckets"))
+    assert spread_keys.where(F.col("buckets") > 1).count() == 0
+    if n == 127:
+        small = tagged.where("abs(k1) <= 16909320").select("bucket").distinct().collect()
+        assert [r.bucket for r in small] in ([0], [])
