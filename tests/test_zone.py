@@ -289,5 +289,5 @@ def test_bucket_laws(spark, tables, n):
     spread_keys = tagged.groupBy("k1").agg(F.count_distinct("bucket").alias("buckets"))
     assert spread_keys.where(F.col("buckets") > 1).count() == 0
     if n == 127:
-        small = tagged.where("abs(k1) <= 16909320").select("bucket").distinct().collect()
+        small = tagged.where("abs(cast(k1 as bigint)) <= 16909320").select("bucket").distinct().collect()
         assert [r.bucket for r in small] in ([0], [])
