@@ -24,10 +24,8 @@ from lineforge.functions.records import (
     leading_fields,
 )
 
-
 # Flag column: true when every parsed value of the line is present.
 PARSED = "__parsed"
-_OK = PARSED
 
 
 def _problem_struct(field_name: Column, reason: Column) -> Column:
@@ -40,7 +38,7 @@ def parse_label_numbers(df: DataFrame, line: str = "line") -> DataFrame:
     number = field(parts, 1)
     reason = F.when(F.col(line).isNull(), F.lit(NULL_LINE)).otherwise(integer_problem(number, "long"))
     num = integer_value(number, "long")
-    return df.withColumns({"num": num, "label": field(parts, 0), "reason": reason, _OK: num.isNotNull()})
+    return df.withColumns({"num": num, "label": field(parts, 0), "reason": reason, PARSED: num.isNotNull()})
 
 
 def parse_int_pairs(df: DataFrame, line: str = "line") -> DataFrame:
@@ -64,7 +62,7 @@ def parse_int_pairs(df: DataFrame, line: str = "line") -> DataFrame:
     k1 = integer_value(k1_text, "int")
     k2 = integer_value(k2_text, "int")
     return (
-        df.withColumns({"k1": k1, "k2": k2, "__problem": problem, _OK: k1.isNotNull() & k2.isNotNull()})
+        df.withColumns({"k1": k1, "k2": k2, "__problem": problem, PARSED: k1.isNotNull() & k2.isNotNull()})
         .withColumns({"field": F.col("__problem.field"), "reason": F.col("__problem.reason")})
         .drop("__problem")
     )
@@ -76,12 +74,12 @@ def valid(parsed: DataFrame) -> DataFrame:
     A line is valid exactly when all its parsed values are non-null, which is
     cheaper to test than the reason code.
     """
-    return parsed.where(F.col(_OK)).drop("reason", "field", _OK)
+    return parsed.where(F.col(PARSED)).drop("reason", "field", PARSED)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Rows whose line is malformed, with their reason."""
-    return parsed.where(~F.col(_OK)).drop(_OK)
+    return parsed.where(~F.col(PARSED)).drop(PARSED)
 
 
 class MalformedLineError(ValueError):
@@ -129,4 +127,4 @@ def derive_line_keys(df: DataFrame, line: str = "line") -> DataFrame:
     """``df`` with the integer keys ``k1``, ``k2`` of ``line`` added; malformed lines fail."""
     parsed = parse_int_pairs(df, line)
     k1 = F.coalesce(_fail_on_problem(parsed, line).cast("int"), F.col("k1"))
-    return parsed.withColumn("k1", k1).drop("reason", "field", _OK)
+    return parsed.withColumn("k1", k1).drop("reason", "field", PARSED)
