@@ -72,3 +72,24 @@ def test_token_trace_does_not_shuffle_texts(spark, small_tables):
     assert "Window" not in plan
     exchanges = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
     assert all("doc_id" in line and "REPARTITION_BY_NUM" in line for line in exchanges)
+
+
+def test_hot_key_spreads_over_range_partitions(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up pairs: a third of all rows share k1 = 7 (and only a few k2 values).
+    n = 30000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise((F.col("id") % 1000).cast("int")).alias("k1"),
+        (F.col("id") % 5).cast("int").alias("k2"),
+        F.lit(1).cast("long").alias("file_id"),
+        F.col("id").alias("offset"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sorted_rows = ordered(rows, [asc("k1"), desc("k2"), asc("file_id"), asc("offset")], distinct_on=LOCATION)
+        sizes = [r["count"] for r in sorted_rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == n
+    assert max(sizes) < n / 4
