@@ -49,3 +49,24 @@ def token_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
         F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"),
     )
+
+
+# A landing counts as late when its file was modified more than this long before it landed.
+LATE_AFTER_SECONDS = 24 * 3600
+
+
+def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: landings, late landings and the largest delay in seconds.
+
+    Columns: dataset, landings (distinct file_id), late (landed more than a day
+    after modification), max_delay_seconds (landed_at - modified_at). Hidden
+    and superseded landings are included: the report is about arrivals.
+    """
+    landings = LandingZone(spark, tables_dir).landings().select("dataset", "file_id", "landed_at", "modified_at")
+    delay = F.unix_seconds("landed_at") - F.unix_seconds("modified_at")
+    per_landing = landings.dropDuplicates(["file_id"]).select("dataset", delay.alias("delay"))
+    return per_landing.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("landings"),
+        F.count(F.when(F.col("delay") > LATE_AFTER_SECONDS, True)).alias("late"),
+        F.max("delay").alias("max_delay_seconds"),
+    )

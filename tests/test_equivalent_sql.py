@@ -11,6 +11,7 @@ from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 QUERIES = {
     "current_files": landing.current_files,
     "skipped_landings": landing.skipped_landings,
+    "landing_delays": landing.landing_delays,
     "folder_lines": landing.folder_lines,
     "token_count_by_file": landing.token_count_by_file,
     "ingest_score_lines": ingest.ingest_score_lines,
