@@ -64,3 +64,14 @@ def test_malformed_file_lines_fail_or_go_to_quarantine(spark, scratch):
     assert _part_lines(scratch / "out") == ["1\t2", "3\t4"]
     bad = spark.read.parquet(str(scratch / "bad")).collect()
     assert [(r.line, r.reason) for r in bad] == [("1  2", "not_integer")]
+
+
+def test_command_line(spark, scratch):
+    from lineforge.__main__ import main
+
+    _write(scratch / "pairs", "p.txt", ["2 1", "1 3", "bad"])
+    main(["secondary-sort-files", "--input", str(scratch / "pairs"), "--out", str(scratch / "out"),
+          "--quarantine", str(scratch / "bad")])
+    assert _part_lines(scratch / "out") == ["1\t3", "2\t1"]
+    with pytest.raises(SystemExit):
+        main(["secondary-sort", "--tables", str(scratch), "--out", str(scratch / "x")])
