@@ -31,6 +31,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.operators.scratch import materialize
+
 # Register index bits of the distinct-count sketch: 2^16 registers.
 HLL_PRECISION = 16
 
@@ -133,23 +135,16 @@ def frequent_items(df: DataFrame, col: str, phi: float, eps: float) -> DataFrame
     if not 0 < eps < phi <= 1:
         raise ValueError(f"need 0 < eps < phi <= 1, got phi={phi}, eps={eps}")
     k = math.ceil(1 / eps)
-    summaries = df.select(col).mapInPandas(
-        _partition_summaries(k, col), "item string, count long, tokens long"
+    summaries = df.select(col).mapInPandas(_partition_summaries(k, col), "item string, count long, tokens long")
+    # Written once, so the cut and the reported counts come from the same summaries
+    # even if a task is recomputed after an executor is lost.
+    summaries = materialize(summaries, "frequent-summaries")
+    total = summaries.agg(F.sum("tokens")).first()[0] or 0
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
+    # The (k+1)-th largest merged count; a bounded k+1 rows reach the driver.
+    top = merged.orderBy(F.col("count").desc()).limit(k + 1).collect()
+    cut = top[k]["count"] if len(top) > k else 0
+    threshold = (phi - eps) * total
+    return merged.select(F.col("item").alias(col), (F.col("count") - F.lit(cut)).alias("cnt_est")).where(
+        (F.col("cnt_est") > 0) & (F.col("cnt_est") >= F.lit(threshold))
     )
-    summaries = summaries.cache()
-    try:
-        total = summaries.agg(F.sum("tokens")).first()[0] or 0
-        merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
-        # The (k+1)-th largest merged count; one task keeps a bounded k+1 rows.
-        top = merged.orderBy(F.col("count").desc()).limit(k + 1).collect()
-        cut = top[k]["count"] if len(top) > k else 0
-        threshold = (phi - eps) * total
-        result = (
-            merged.select(F.col("item").alias(col), (F.col("count") - F.lit(cut)).alias("cnt_est"))
-            .where((F.col("cnt_est") > 0) & (F.col("cnt_est") >= F.lit(threshold)))
-            .cache()
-        )
-        result.count()
-        return result
-    finally:
-        summaries.unpersist()
