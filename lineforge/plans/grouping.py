@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.operators import grouping
+from lineforge.operators import grouping, sharding
 from lineforge.operators.ordering import asc, desc, with_position
 from lineforge.plans.records import (
     LOCATION,
@@ -19,7 +19,6 @@ from lineforge.plans.records import (
     valid_pairs_undeduplicated,
     valid_scores,
     valid_scores_undeduplicated,
-    with_bucket,
 )
 from lineforge.plans.sorting import LOCATION_KEYS
 from lineforge.sources.landing import LandingZone
@@ -74,12 +73,12 @@ def flatten_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bucket_by_key(spark: SparkSession, tables_dir: str, n: int = BUCKET_SHARDS) -> DataFrame:
     """Valid pair lines tagged with the shard of k1: file_id, offset, k1, k2, bucket."""
-    return with_bucket(valid_pairs(LandingZone(spark, tables_dir), "k1", "k2"), n)
+    return sharding.bucket_by_key(valid_pairs(LandingZone(spark, tables_dir), "k1", "k2"), "k1", n)
 
 
 def bucket_sizes(spark: SparkSession, tables_dir: str, n: int = SIZE_SHARDS) -> DataFrame:
     """Valid lines and distinct first keys per shard: bucket, lines, keys."""
-    rows = with_bucket(valid_pairs(LandingZone(spark, tables_dir), "k1"), n)
+    rows = sharding.bucket_by_key(valid_pairs(LandingZone(spark, tables_dir), "k1"), "k1", n)
     per_key = rows.groupBy("bucket", "k1").agg(F.count(F.lit(1)).alias("n"))
     return per_key.groupBy("bucket").agg(
         F.sum("n").cast("long").alias("lines"), F.count(F.lit(1)).cast("long").alias("keys")

@@ -9,9 +9,7 @@ the de-duplicating shuffle carries only those columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lineforge.functions.buckets import bucket_of
 from lineforge.operators.ingest import parse_int_pairs, parse_label_numbers, rejected, valid
 from lineforge.sources.landing import LandingZone, current_lines
 
@@ -56,8 +54,3 @@ def score_rejects(zone: LandingZone) -> DataFrame:
 def pair_rejects(zone: LandingZone) -> DataFrame:
     """Malformed pair lines: file_id, offset, line, field, reason."""
     return rejected(pair_records(zone)).select(*LOCATION, "line", "field", "reason").dropDuplicates(LOCATION)
-
-
-def with_bucket(df: DataFrame, n: int, key: str = "k1") -> DataFrame:
-    """``df`` with ``bucket`` = the shard of ``key`` among ``n`` shards."""
-    return df.withColumn("bucket", bucket_of(F.col(key), n))

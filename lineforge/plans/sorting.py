@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.operators.ingest import parse_int_pairs, parse_label_numbers, require_all_valid, valid
-from lineforge.operators.partitioning import ensure_parallelism
 from lineforge.operators.ordering import SortKey, asc, desc, ordered, with_position
+from lineforge.operators.partitioning import ensure_parallelism
+from lineforge.operators.sharding import bucket_by_key, write_sorted_buckets
 from lineforge.plans.records import (
     LOCATION,
     pair_records,
@@ -38,10 +39,8 @@ from lineforge.plans.records import (
     score_rejects,
     valid_pairs_undeduplicated,
     valid_scores_undeduplicated,
-    with_bucket,
 )
 from lineforge.sources.landing import LandingZone
-from lineforge.operators.sharding import write_sorted_buckets
 from lineforge.sources.textfiles import key_value_text, write_key_value, write_lines
 
 LOCATION_KEYS = [asc("file_id"), asc("offset")]
@@ -72,7 +71,9 @@ def _located(zone: LandingZone, kind: str, *cols: str) -> DataFrame:
     return valid_pairs_undeduplicated(zone, *cols)
 
 
-def _positions(rows: DataFrame, keys: Sequence[SortKey], out: Sequence[str], within: Sequence[str] | None = None) -> DataFrame:
+def _positions(
+    rows: DataFrame, keys: Sequence[SortKey], out: Sequence[str], within: Sequence[str] | None = None
+) -> DataFrame:
     keys = [*keys, *LOCATION_KEYS]
     stage = _narrow(rows)
     return with_position(rows, keys, distinct_on=LOCATION, within=within, stage_input=stage).select(*out, "pos")
@@ -156,13 +157,13 @@ def sort_lines_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secondary_sort_sharded(spark: SparkSession, tables_dir: str, n: int = SHARDS) -> DataFrame:
     """bucket, k1, k2, pos: the secondary sort split into ``n`` shards by k1."""
-    rows = with_bucket(_located(LandingZone(spark, tables_dir), "pairs", "k1", "k2"), n)
+    rows = bucket_by_key(_located(LandingZone(spark, tables_dir), "pairs", "k1", "k2"), "k1", n)
     return _positions(rows, [asc("bucket"), *secondary_order()], ["bucket", "k1", "k2"], within=["bucket"])
 
 
 def sort_lines_numeric_sharded(spark: SparkSession, tables_dir: str, n: int = SHARDS) -> DataFrame:
     """bucket, line, pos: the numeric line sort split into ``n`` shards by k1."""
-    rows = with_bucket(_located(LandingZone(spark, tables_dir), "pairs", "line", "k1", "k2"), n)
+    rows = bucket_by_key(_located(LandingZone(spark, tables_dir), "pairs", "line", "k1", "k2"), "k1", n)
     return _positions(rows, [asc("bucket"), *numeric_line_order()], ["bucket", "line"], within=["bucket"])
 
 
