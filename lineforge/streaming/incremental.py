@@ -103,6 +103,10 @@ _ROW_SCHEMAS = {
 }
 
 
+# Most landing ids per micro-batch that are pushed to the lines scan as a filter.
+FILTER_IDS = 10_000
+
+
 def landing_log_stream(spark: SparkSession, log_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of landing rows from Parquet files added to ``log_dir``."""
     reader = spark.readStream.schema(LANDING_LOG_SCHEMA)
@@ -141,8 +145,16 @@ class _LandingJob:
         )
 
     def lines_of(self, spark: SparkSession, file_ids: DataFrame) -> DataFrame:
-        """Distinct lines (file_id, offset, line) of the given landings."""
+        """Distinct lines (file_id, offset, line) of the given landings.
+
+        A micro-batch usually brings few landings; up to ``FILTER_IDS`` of them
+        are passed as an ``IN`` filter, which reaches the Parquet scan and skips
+        row groups of other files. More ids are matched with a semi-join.
+        """
         lines = LandingZone(spark, self.zone_root).lines(self.dataset).select("file_id", "offset", "line")
+        ids = [r.file_id for r in file_ids.select("file_id").distinct().limit(FILTER_IDS + 1).collect()]
+        if len(ids) <= FILTER_IDS:
+            return distinct_lines(lines.where(F.col("file_id").isin(ids)))
         return distinct_lines(lines.join(bounded_broadcast(file_ids.select("file_id")), "file_id", "left_semi"))
 
     def apply(self, batch: DataFrame, batch_id: int, attempt: str, fresh: DataFrame) -> None:
