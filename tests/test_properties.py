@@ -84,3 +84,75 @@ def test_positions_do_not_depend_on_partition_count(spark, values):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
     assert [(k, v) for _, k, v in results[0]] == sorted(values, key=lambda t: (t[0], -t[1]))
+
+
+def _expected_pair(line: str | None) -> tuple[int | None, int | None, str | None, str | None]:
+    """k1, k2, field, reason of a pair line under the record rules, in plain Python."""
+    if line is None:
+        return None, None, None, "null_line"
+    if " " not in line:
+        return None, None, "k2", "missing_field"
+    parts = line.split(" ", 2)
+    values = []
+    for name, text in (("k1", parts[0]), ("k2", parts[1])):
+        body = text[1:] if text[:1] in ("+", "-") else text
+        if not body or not all("0" <= c <= "9" for c in body):
+            return None, None, name, "not_integer"
+        value = int(text)
+        if not -(2**31) <= value < 2**31:
+            return None, None, name, "out_of_range"
+        values.append(value)
+    return values[0], values[1], None, None
+
+
+field_text = st.text(alphabet="+-0123456789 \t.x٥", max_size=12)
+odd_lines = st.lists(st.one_of(st.none(), field_text, int32.map(lambda k: f"{k} 99999999999")), max_size=40)
+
+
+@SETTINGS
+@given(lines=odd_lines)
+def test_pair_parsing_matches_the_rules(spark, lines):
+    from lineforge.operators.ingest import parse_int_pairs
+
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    rows = parse_int_pairs(df).collect()
+    # Values matter only on valid rows; malformed rows carry their field and reason.
+    got = {r.i: (r.k1, r.k2, None, None) if r.reason is None else (None, None, r.field, r.reason) for r in rows}
+    assert got == {i: _expected_pair(x) for i, x in enumerate(lines)}
+
+
+def _expected_score(line: str | None) -> tuple[int | None, str | None, str | None]:
+    """num, label, reason of a label-number line under the record rules, in plain Python."""
+    if line is None:
+        return None, None, "null_line"
+    if " " not in line:
+        return None, None, "missing_field"
+    label, number = line.split(" ", 2)[:2]
+    body = number[1:] if number[:1] in ("+", "-") else number
+    if not body or not all("0" <= c <= "9" for c in body):
+        return None, None, "not_integer"
+    value = int(number)
+    if not -(2**63) <= value < 2**63:
+        return None, None, "out_of_range"
+    return value, label, None
+
+
+score_lines = st.lists(
+    st.one_of(
+        st.none(),
+        st.text(alphabet="ab +-0123456789\t.٥", max_size=14),
+        st.integers(min_value=-(2**64), max_value=2**64).map(lambda v: f"x {v}"),
+    ),
+    max_size=40,
+)
+
+
+@SETTINGS
+@given(lines=score_lines)
+def test_score_parsing_matches_the_rules(spark, lines):
+    from lineforge.operators.ingest import parse_label_numbers
+
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    rows = parse_label_numbers(df).collect()
+    got = {r.i: (r.num, r.label, None) if r.reason is None else (None, None, r.reason) for r in rows}
+    assert got == {i: _expected_score(x) for i, x in enumerate(lines)}
