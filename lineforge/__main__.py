@@ -72,7 +72,8 @@ def main(argv: list[str] | None = None) -> None:
     needs_quarantine = {"sort-by-value", "secondary-sort", "sort-lines-numeric", "ingest-scores", "ingest-pairs"}
     if (args.job in needs_quarantine or args.job.endswith("-sharded")) and not args.quarantine:
         parser().error(f"{args.job} needs --quarantine")
-    spark = SparkSession.builder.appName(f"lineforge {args.job}").getOrCreate()
+    # Batch jobs run without the web UI; stage times come from the event log.
+    spark = SparkSession.builder.appName(f"lineforge {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     run = {**_zone_jobs(), **_file_jobs()}[args.job]
     run(spark, args)
 
