@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineforge.operators.joins import join_bounded
+from lineforge.operators.joins import bounded_broadcast
 from lineforge.operators.scratch import materialize
 
 _PART = "__part"
@@ -146,9 +146,37 @@ def with_position(
     offset = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col(_PART) + 1) if offsets else F.lit(0)
     result = stored.withColumn(name, (offset + local_index + 1).cast("long")).drop(_PART, _ROW)
     if within:
-        group = list(within)
-        starts = result.groupBy(*group).agg(F.min(name).alias(_START))
-        result = join_bounded(result, starts, group).withColumn(
-            name, (F.col(name) - F.col(_START) + 1).cast("long")
-        ).drop(_START)
+        result = _restart_within(result, list(within), name)
     return result
+
+
+# Most groups whose starts are applied as a literal map instead of a join.
+_LITERAL_GROUPS = 10_000
+
+
+def _restart_within(result: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Positions restarted per group: subtract each group's first position.
+
+    The first positions come from one aggregation. For a single grouping column
+    with at most ``_LITERAL_GROUPS`` groups (shards, for example) they are
+    collected and applied as a map literal, with no join; otherwise they are
+    joined back, broadcast only within the size bound.
+    """
+    starts = result.groupBy(*group).agg(F.min(name).alias(_START))
+    if len(group) == 1:
+        rows = starts.limit(_LITERAL_GROUPS + 1).collect()
+        usable = 0 < len(rows) <= _LITERAL_GROUPS and all(r[group[0]] is not None for r in rows)
+        if usable:
+            keys = F.lit([r[group[0]] for r in rows])
+            values = F.lit([r[_START] for r in rows]).cast("array<bigint>")
+            first = F.element_at(F.map_from_arrays(keys, values), F.col(group[0]))
+            return result.withColumn(name, (F.col(name) - first + 1).cast("long"))
+    renamed = [f"__group_{i}" for i in range(len(group))]
+    starts = bounded_broadcast(starts.select(*[F.col(c).alias(r) for c, r in zip(group, renamed)], _START))
+    # Null-safe, so that rows whose group value is null keep their positions too.
+    matches = [result[c].eqNullSafe(starts[r]) for c, r in zip(group, renamed)]
+    condition = matches[0]
+    for match in matches[1:]:
+        condition = condition & match
+    joined = result.join(starts, condition).drop(*renamed)
+    return joined.withColumn(name, (F.col(name) - F.col(_START) + 1).cast("long")).drop(_START)

@@ -236,3 +236,11 @@ def test_weighted_lines_net_out_copies(spark, max_repeated):
     weighted = weighted_lines(lines, ["file_id", "offset"], max_repeated)
     per_file = {r[0]: r[1] for r in weighted.groupBy("file_id").sum("weight").collect()}
     assert per_file == {1: 2, 2: 1}
+
+
+def test_position_within_groups_with_null_and_empty(spark):
+    df = spark.createDataFrame([(None, 2), (None, 1), (1, 5)], "g int, v int")
+    rows = with_position(df, [asc("g"), asc("v")], within=["g"]).collect()
+    assert sorted((r.g if r.g is not None else -1, r.pos) for r in rows) == [(-1, 1), (-1, 2), (1, 1)]
+    empty = spark.createDataFrame([], "g int, v int")
+    assert with_position(empty, [asc("g"), asc("v")], within=["g"]).count() == 0
