@@ -150,8 +150,9 @@ def with_position(
     return result
 
 
-# Most groups whose starts are applied as a literal map instead of a join.
-_LITERAL_GROUPS = 10_000
+# Most groups whose starts are applied as a literal map instead of a join. Map
+# lookups scan the keys, so only a few groups (shards, say) pay off.
+_LITERAL_GROUPS = 256
 
 
 def _restart_within(result: DataFrame, group: list[str], name: str) -> DataFrame:
