@@ -21,7 +21,7 @@ pair_lines = st.lists(
     ),
     max_size=40,
 )
-text_lines = st.lists(st.text(alphabet=" \t\f\u000b abcAé😀.", max_size=20), max_size=20)
+text_lines = st.lists(st.text(alphabet=" \t\n\r\f\u000b\u00a0\u200b abcA\u00e9\U0001f600.", max_size=20), max_size=20)
 
 
 def _java_bucket(k: int, n: int) -> int:
@@ -66,7 +66,9 @@ def test_word_counts_add_up(spark, lines):
     counts = {r.word: r.cnt for r in grouping.count_by_key(words(df, "line"), "word", "cnt").collect()}
     expected: dict[str, int] = {}
     for x in lines:
-        for w in x.replace("\t", " ").replace("\f", " ").split(" "):
+        for sep in "\t\n\r\f":
+            x = x.replace(sep, " ")
+        for w in x.split(" "):
             if w:
                 expected[w] = expected.get(w, 0) + 1
     assert counts == expected
