@@ -1,6 +1,7 @@
-"""Column expressions shared by the operators: tokens, record fields, shards."""
+"""Column expressions shared by the operators: tokens, record fields, shards, piece offsets."""
 
 from lineforge.functions.buckets import bucket_of, wrap_int32
+from lineforge.functions.offsets import piece_starts
 from lineforge.functions.records import (
     MISSING_FIELD,
     NOT_INTEGER,
@@ -26,6 +27,7 @@ __all__ = [
     "integer_problem",
     "integer_value",
     "leading_fields",
+    "piece_starts",
     "token_array",
     "token_count",
     "wrap_int32",
