@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from lineforge.plans import files, ingest, sorting, wordcount
+from lineforge.streaming import IncrementalIngest, WordCountMerge, WordCountStream, landing_log_stream
 
 
 def _zone_jobs() -> dict[str, Callable[[SparkSession, argparse.Namespace], None]]:
@@ -49,6 +50,25 @@ def _file_jobs() -> dict[str, Callable[[SparkSession, argparse.Namespace], None]
     }
 
 
+def _stream_jobs() -> dict[str, Callable[[argparse.Namespace], object]]:
+    return {
+        "ingest-scores-incremental": lambda a: IncrementalIngest(a.tables, a.store, "scores"),
+        "ingest-pairs-incremental": lambda a: IncrementalIngest(a.tables, a.store, "pairs"),
+        "word-count-merge": lambda a: WordCountMerge(a.tables, a.store),
+        "word-count-stream": lambda a: WordCountStream(a.tables, a.store),
+    }
+
+
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = _stream_jobs()[args.job](args)
+    landings = landing_log_stream(spark, args.landing_log, args.files_per_trigger)
+    every = None if args.every == "available-now" else args.every
+    query = job.start(landings, args.checkpoint, available_now=every is None, processing_time=every)
+    query.awaitTermination()
+    if args.compact:
+        job.compact(spark)
+
+
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="lineforge", description="Run a lineforge batch job.")
     jobs = top.add_subparsers(dest="job", required=True)
@@ -64,6 +84,15 @@ def parser() -> argparse.ArgumentParser:
         job.add_argument("--input", required=True, help="text file or folder")
         job.add_argument("--out", required=True, help="new output folder")
         job.add_argument("--quarantine", help="new folder for malformed lines; without it they fail the run")
+    for name in _stream_jobs():
+        job = jobs.add_parser(name, help=f"{name}: keep a table current as files land")
+        job.add_argument("--tables", required=True, help="folder holding the lines tables")
+        job.add_argument("--landing-log", required=True, help="folder the landing log's Parquet files are added to")
+        job.add_argument("--store", required=True, help="folder of the job's append-only store")
+        job.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
+        job.add_argument("--files-per-trigger", type=int, help="landing-log files per micro-batch")
+        job.add_argument("--every", default="available-now", help="trigger interval, or available-now")
+        job.add_argument("--compact", action="store_true", help="snapshot the table when the run ends")
     return top
 
 
@@ -74,6 +103,9 @@ def main(argv: list[str] | None = None) -> None:
         parser().error(f"{args.job} needs --quarantine")
     # Batch jobs run without the web UI; stage times come from the event log.
     spark = SparkSession.builder.appName(f"lineforge {args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    if args.job in _stream_jobs():
+        _run_stream(spark, args)
+        return
     run = {**_zone_jobs(), **_file_jobs()}[args.job]
     run(spark, args)
 

@@ -291,3 +291,16 @@ def test_bucket_laws(spark, tables, n):
     if n == 127:
         small = tagged.where("abs(cast(k1 as bigint)) <= 16909320").select("bucket").distinct().collect()
         assert [r.bucket for r in small] in ([0], [])
+
+
+def test_incremental_job_from_the_command_line(spark, zone, scratch):
+    from lineforge.__main__ import main
+
+    log_dir = scratch / "log"
+    _write_log_chunks(spark, zone, log_dir, [[10, 11], [12, 13]])
+    args = ["--tables", zone, "--landing-log", str(log_dir), "--store", str(scratch / "store"),
+            "--checkpoint", str(scratch / "checkpoint"), "--files-per-trigger", "1", "--compact"]
+    main(["ingest-scores-incremental", *args])
+    job = IncrementalIngest(zone, str(scratch / "store"), "scores")
+    got = sorted(tuple(r) for r in job.table(spark).collect())
+    assert got == sorted(tuple(r) for r in ingest.ingest_score_lines(spark, zone).collect())
