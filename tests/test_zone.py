@@ -304,3 +304,15 @@ def test_incremental_job_from_the_command_line(spark, zone, scratch):
     job = IncrementalIngest(zone, str(scratch / "store"), "scores")
     got = sorted(tuple(r) for r in job.table(spark).collect())
     assert got == sorted(tuple(r) for r in ingest.ingest_score_lines(spark, zone).collect())
+
+
+def test_numeric_line_sharded_export(spark, zone, scratch, many_files):
+    out = scratch / "numeric_sharded"
+    sorting.export_sort_lines_numeric_sharded(spark, zone, str(out), str(scratch / "q"), n=4)
+    buckets = {int(d.name.split("=")[1]): _part_lines(d) for d in sorted(out.glob("bucket=*"))}
+    rows = sorted(sorting.sort_lines_numeric_sharded(spark, zone, n=4).collect(), key=lambda r: (r.bucket, r.pos))
+    expected: dict[int, list[str]] = {}
+    for r in rows:
+        expected.setdefault(r.bucket, []).append(r.line)
+    assert buckets == expected
+    assert sum(len(v) for v in buckets.values()) == ingest.ingest_pair_lines(spark, zone).count()
