@@ -158,3 +158,31 @@ def test_score_parsing_matches_the_rules(spark, lines):
     rows = parse_label_numbers(df).collect()
     got = {r.i: (r.num, r.label, None) if r.reason is None else (None, None, r.reason) for r in rows}
     assert got == {i: _expected_score(x) for i, x in enumerate(lines)}
+
+
+repeated_lines = st.lists(
+    st.tuples(st.integers(0, 3), st.integers(0, 5), st.sampled_from(["a b", "b", "a a c", "", None]),
+              st.integers(1, 3)),
+    max_size=15,
+)
+
+
+@SETTINGS
+@given(rows=repeated_lines, bound=st.sampled_from([None, 0]))
+def test_weighted_words_equal_distinct_counts(spark, rows, bound):
+    from lineforge.operators.text import weighted_words
+
+    # Rows equal on (file_id, offset) must be copies, so the text is derived from the key.
+    table = {}
+    for file_id, offset, text, _ in rows:
+        table.setdefault((file_id, offset), text)
+    data = [(f, o, table[(f, o)]) for f, o, _, copies in rows for _ in range(copies)]
+    df = spark.createDataFrame(data, "file_id long, offset long, line string")
+    weighted = weighted_words(df, "line", ["file_id", "offset"], max_repeated=bound)
+    got = {r[0]: r[1] for r in weighted.groupBy("word").sum("weight").collect() if r[1]}
+    expected: dict[str, int] = {}
+    for text in table.values():
+        for w in (text or "").split(" "):
+            if w:
+                expected[w] = expected.get(w, 0) + 1
+    assert got == expected
