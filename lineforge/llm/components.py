@@ -1,0 +1,33 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lineforge.operators.scratch import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for every node of ``edges`` (``a``, ``b``, both long); a component shares one root.
+
+    Each round merges every node into its smallest neighbour and rewrites the
+    edges, until none is left; stars of any size take two or three rounds.
+    """
+    edges = materialize(edges.select("a", "b").where("a != b").distinct(), "edges")
+    merged = None
+    while not edges.isEmpty():
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        parent = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")).select("node", F.least("node", "root").alias("root"))
+        parent = materialize(parent, "parents")
+        edges = (
+            edges.join(parent.toDF("a", "x"), "a").join(parent.toDF("b", "y"), "b")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where("a != b").distinct()
+        )
+        edges = materialize(edges, "edges")
+        if merged is None:
+            merged = parent
+        else:
+            later = parent.toDF("root", "new_root")
+            merged = materialize(merged.join(later, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")), "roots")
+    return merged if merged is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
