@@ -31,11 +31,11 @@ PERCENT = 75
 TREES, DEPTH = 16, 8
 VALUES = TREES * DEPTH
 #: Equal signature values that bring two documents into one loose group; linked ones have 96 of 128 on average.
-LOOSE = 74
+LOOSE = 76
 #: Neighbours in a sorted order that are compared together.
 TOGETHER = 1024
-#: Members of a group that are compared with all others in one round.
-PER_ROUND = 32
+#: Members of a group that are compared with all others in the first round, and the growth of that number.
+FIRST_ROUND, GROWTH = 64, 16
 _random = np.random.Generator(np.random.PCG64(5))
 _FACTORS = _random.integers(0, 2**32, VALUES, np.uint64).astype(np.uint32) | np.uint32(1)
 _TERMS = _random.integers(0, 2**32, VALUES, np.uint64).astype(np.uint32)
@@ -185,11 +185,12 @@ def _exact_links(members: DataFrame) -> DataFrame:
     links = near.where("linked and node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     links = materialize(links, "links")
     apart = materialize(near.where("not linked").select("group", "node", "pivot"), "apart")
+    per_round = FIRST_ROUND
     while not apart.isEmpty():
         # Only what is still outside the pivot's component has links to look for.
         turn = F.row_number().over(Window.partitionBy("group").orderBy("node"))
         numbered = apart.withColumn("turn", turn)
-        now = numbered.where(F.col("turn") <= PER_ROUND).select("group", "node")
+        now = numbered.where(F.col("turn") <= per_round).select("group", "node")
         seekers = near.join(now, ["group", "node"]).select(
             "group", F.col("node").alias("other"), F.col("shingles").alias("other_shingles"), F.col("share").alias("other_share")
         )
@@ -197,9 +198,10 @@ def _exact_links(members: DataFrame) -> DataFrame:
         close &= (100 * F.least(size, other_size) >= PERCENT * F.greatest(size, other_size))
         found = near.join(seekers, "group").where(close).where(_linked(common, size, other_size))
         links = materialize(links.unionByName(found.select(F.col("node").alias("a"), F.col("other").alias("b"))), "links")
-        later = numbered.where(F.col("turn") > PER_ROUND).select("group", "node", "pivot")
+        later = numbered.where(F.col("turn") > per_round).select("group", "node", "pivot")
         if later.isEmpty():
             break
+        per_round *= GROWTH
         roots = connected_components(links)
         outside = later.join(roots, "node", "left").join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
         apart = materialize(outside.where("root is null or pivot_root is null or root != pivot_root").select("group", "node", "pivot"), "apart")

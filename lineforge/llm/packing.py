@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from lineforge.operators.partitioning import ensure_parallelism
 
+VOCABULARY = "word_bpe_49k.json"
 LENGTH = 4096
 END_ID = 2
 #: Documents that a task packs together; their remainders' lengths are held in memory.
@@ -188,5 +189,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, e
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 ids of the 49k word vocabulary in ``$TOKENIZER_DIR``."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), path)
