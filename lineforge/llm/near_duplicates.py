@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lineforge.llm.components import connected_components
-from lineforge.llm.words import column_words, mixed, runs_of
+from lineforge.llm.words import column_words, few_rows, mixed, runs_of
 from lineforge.operators.partitioning import ensure_parallelism
 from lineforge.operators.scratch import materialize
 
@@ -79,7 +79,7 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         n = batch.num_rows
         sizes, nodes, signatures = np.zeros(n, np.int64), np.zeros(n, np.int64), [None] * n
         at, sets = [], []
@@ -97,7 +97,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each signature once per tree, with the first three values of the tree's order and the rest of them."""
-    for batch in batches:
+    for batch in few_rows(batches):
         values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, VALUES).astype(np.int64)
         short = [row.tobytes() for row in values.astype(np.uint8)]
         for tree in range(TREES):
@@ -156,7 +156,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         found = list(shingle_sets(batch.column("text")))
         yield pa.RecordBatch.from_arrays(
             [pa.array([_node(s) for _, s in found], pa.int64()), pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64()))], ["node", "shingles"]

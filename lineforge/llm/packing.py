@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from lineforge.llm.words import few_rows
 from lineforge.operators.partitioning import ensure_parallelism
 
 VOCABULARY = "word_bpe_49k.json"
@@ -26,9 +27,9 @@ LENGTH = 4096
 END_ID = 2
 #: Documents that a task packs together; their remainders' lengths are held in memory.
 PACK_TOGETHER = 100_000
-TEXTS_AT_ONCE = 4000
+TEXTS_AT_ONCE = 2000
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -169,19 +170,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, e
                 )
             rows.clear()
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                texts = pc.fill_null(part.column("text"), "")
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts), strict=True):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    for start in range(0, len(ids), length):
-                        piece = ids[start : start + length]
-                        rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-                documents += part.num_rows
-                if documents >= PACK_TOGETHER:
-                    yield from placed()
-                    documents = 0
+        for part in few_rows(batches, TEXTS_AT_ONCE):
+            texts = pc.fill_null(part.column("text"), "")
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts), strict=True):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                for start in range(0, len(ids), length):
+                    piece = ids[start : start + length]
+                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
+            documents += part.num_rows
+            if documents >= PACK_TOGETHER:
+                yield from placed()
+                documents = 0
         yield from placed()
 
     return ensure_parallelism(docs.select("doc_id", "text"), "doc_id").mapInArrow(packed, SCHEMA)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.llm.fm_index import FMIndex, repeated_windows
-from lineforge.llm.words import Words, column_words, runs_of
+from lineforge.llm.words import Words, column_words, few_rows, runs_of
 from lineforge.operators.partitioning import ensure_parallelism
 from lineforge.operators.scratch import materialize
 
@@ -54,7 +54,7 @@ def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, Words, np.ndarray,
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         rows, places, hashes = [], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for row, _, grams, best, first, last in _documents(batch):
             chosen = best[first:last]
@@ -71,7 +71,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of windows with the same repeated anchor."""
-    for batch in batches:
+    for batch in few_rows(batches):
         keys, starts, anchors, words = [], [], [], []
         for row, part, grams, best, first, last in _documents(batch):
             live = np.array(batch.column("places")[row].as_py()) + first
@@ -122,7 +122,7 @@ def _search(shard: pa.Table) -> pa.Table:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         kept, counts, removed = [None] * batch.num_rows, np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
         for part in column_words(batch.column("text"), fold=False):
             data = part.data.tobytes()

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineforge.llm.words import few_rows
 from lineforge.operators.scratch import materialize
 
 #: Lengths of the n-grams, in bytes of the case-folded text.
@@ -25,7 +26,7 @@ BUCKETS = 1 << 20
 PER_CLASS = 6000
 #: N-grams that the linear model weighs.
 FEATURES = 4096
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[[9, 10, 11, 12, 13]] = 32
@@ -89,7 +90,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, featur
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
+        for batch in few_rows(batches):
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
             for i, grams in text_grams(batch.column("text")):
                 counts[int(toxic[i] > 0)][grams] += 1
@@ -117,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, featur
     index[grams] = np.arange(len(grams))
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = [index[g].tolist() for _, g in text_grams(batch.column("text"), index >= 0)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32())), batch.column("toxic").cast(pa.int32())], ["at", "toxic"])
 
@@ -157,7 +158,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, intercept = shared.value
         used = weights != 0
-        for batch in batches:
+        for batch in few_rows(batches):
             sums = np.array([weights[g].sum() for _, g in text_grams(batch.column("text"), used)], float)
             scores = 1 / (1 + np.exp(-np.clip(sums + intercept, -30, 30)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(scores)], [*columns, "score"])
