@@ -24,10 +24,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lineforge.operators.joins import bounded_broadcast
 from lineforge.operators.scratch import materialize
 
+_OFFSET = "__offset"
 _PART = "__part"
 _ROW = "__row"
 _START = "__start"
@@ -87,36 +89,6 @@ def ordered(
     return df.repartitionByRange(*cols).dropDuplicates(subset).sortWithinPartitions(*cols)
 
 
-def sort_text_desc(df: DataFrame, col: str, *tie_breakers: SortKey) -> DataFrame:
-    """Text descending by bytes (the word-count key order)."""
-    return ordered(df, [desc(col), *tie_breakers])
-
-
-def sort_long_desc(df: DataFrame, col: str, *tie_breakers: SortKey) -> DataFrame:
-    """A signed number descending, then the given tie-breakers."""
-    return ordered(df, [desc(col), *tie_breakers])
-
-
-def sort_pair_asc_desc(df: DataFrame, k1: str, k2: str, *tie_breakers: SortKey) -> DataFrame:
-    """First key ascending, second key descending (secondary sort)."""
-    return ordered(df, [asc(k1), desc(k2), *tie_breakers])
-
-
-def sort_pair_asc(df: DataFrame, k1: str, k2: str, *tie_breakers: SortKey) -> DataFrame:
-    """Both keys ascending, then the given tie-breakers."""
-    return ordered(df, [asc(k1), asc(k2), *tie_breakers])
-
-
-def _prefix_offsets(sizes: dict[int, int]) -> list[int]:
-    """Rows before each partition index, for indexes ``0 .. max``."""
-    offsets: list[int] = []
-    running = 0
-    for part in range(max(sizes) + 1 if sizes else 0):
-        offsets.append(running)
-        running += sizes.get(part, 0)
-    return offsets
-
-
 def with_position(
     df: DataFrame,
     keys: Sequence[SortKey],
@@ -140,11 +112,12 @@ def with_position(
         F.monotonically_increasing_id().alias(_ROW),
     )
     stored = materialize(tagged, "sorted")
-    sizes = {r[_PART]: r["count"] for r in stored.groupBy(_PART).count().collect()}
-    offsets = _prefix_offsets(sizes)
+    # One row per sorted partition: the rows of the partitions before it.
+    before = F.sum("count").over(Window.orderBy(_PART)) - F.col("count")
+    offsets = stored.groupBy(_PART).count().select(_PART, before.alias(_OFFSET))
     local_index = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS)
-    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), F.col(_PART) + 1) if offsets else F.lit(0)
-    result = stored.withColumn(name, (offset + local_index + 1).cast("long")).drop(_PART, _ROW)
+    placed = stored.join(F.broadcast(offsets), _PART)
+    result = placed.withColumn(name, (F.col(_OFFSET) + local_index + 1).cast("long")).drop(_PART, _ROW, _OFFSET)
     if within:
         result = _restart_within(result, list(within), name)
     return result

@@ -1,150 +1,34 @@
-"""Approximate summaries with stated error bounds.
-
-``distinct_estimate`` is a HyperLogLog sketch (Flajolet et al. 2007) built from
-plain aggregations: each value's 64-bit ``xxhash64`` picks one of ``2^p``
-registers by its top ``p`` bits and offers the rank of the first set bit of the
-rest; registers keep the maximum (partially aggregated in every task, so at
-most ``2^p`` rows per task cross the shuffle). The estimate is Ertl's improved
-estimator ("New cardinality estimation algorithms for HyperLogLog sketches",
-2017), which needs no empirical bias tables and is accurate from small to
-large cardinalities; its inputs are the counts of registers per rank, at most
-``66 - p`` numbers. With ``p = 16`` the relative standard error is about
-1.04 / 256, roughly 0.4%.
-
-``frequent_items`` uses Misra-Gries summaries (Misra and Gries 1982; merging
-as in Agarwal et al., "Mergeable Summaries", 2012). Each task summarises its
-own tokens with at most ``k`` counters; summaries are added up by item in a
-distributed aggregation and trimmed back to ``k`` counters by subtracting the
-``(k+1)``-th largest total. Every estimate undercounts by at most
-``N / (k + 1)`` for ``N`` items, so ``k = ceil(1 / eps)`` keeps the error
-below ``eps * N``. Reporting items whose estimate reaches ``(phi - eps) * N``
-then reports every item with a true count of at least ``phi * N`` and none
-below ``(phi - eps) * N``.
-"""
+"""Approximate counts with Spark's own sketches: distinct values and frequent items."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineforge.operators.scratch import materialize
-
-# Register index bits of the distinct-count sketch: 2^16 registers.
-HLL_PRECISION = 16
-
-
-def _sigma(x: float) -> float:
-    if x == 1.0:
-        return math.inf
-    y, z = 1.0, x
-    while True:
-        x *= x
-        z_next = z + x * y
-        y += y
-        if z_next == z:
-            return z
-        z = z_next
-
-
-def _tau(x: float) -> float:
-    if x == 0.0 or x == 1.0:
-        return 0.0
-    y, z = 1.0, 1.0 - x
-    while True:
-        x = math.sqrt(x)
-        y *= 0.5
-        z_next = z - (1.0 - x) ** 2 * y
-        if z_next == z:
-            return z / 3.0
-        z = z_next
-
-
-def hll_estimate(rank_counts: dict[int, int], p: int) -> float:
-    """Ertl's improved estimate from ``rank -> number of registers`` (rank 0 = empty)."""
-    m = 1 << p
-    q = 64 - p
-    counts = [rank_counts.get(k, 0) for k in range(q + 2)]
-    counts[0] = m - sum(counts[1:])
-    total = m * _tau(1.0 - counts[q + 1] / m)
-    for k in range(q, 0, -1):
-        total = 0.5 * (total + counts[k])
-    total += m * _sigma(counts[0] / m)
-    alpha_inf = 1.0 / (2.0 * math.log(2.0))
-    return alpha_inf * m * m / total
-
-
-def register_ranks(df: DataFrame, col: str, p: int = HLL_PRECISION) -> DataFrame:
-    """HyperLogLog registers of the non-null ``col`` values: (register, rank)."""
-    h = F.xxhash64(F.col(col))
-    register = F.shiftrightunsigned(h, 64 - p)
-    rest = F.shiftleft(h, p)
-    # Rank = leading zeros of the remaining bits plus one; all-zero bits rank q + 1.
-    rank = F.when(rest == 0, F.lit(64 - p + 1)).otherwise(F.lit(65) - F.length(F.bin(rest)))
-    return (
-        df.where(F.col(col).isNotNull())
-        .select(register.alias("register"), rank.alias("rank"))
-        .groupBy("register")
-        .agg(F.max("rank").alias("rank"))
-    )
-
-
-def distinct_estimate(df: DataFrame, col: str, name: str = "estimate", p: int = HLL_PRECISION) -> DataFrame:
-    """One row: ``name`` = estimated number of distinct non-null ``col`` values."""
-    histogram = register_ranks(df, col, p).groupBy("rank").count().collect()
-    estimate = hll_estimate({r["rank"]: r["count"] for r in histogram}, p)
-    return df.sparkSession.createDataFrame([(float(estimate),)], f"{name} double")
-
-
-def _trim(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction of a count series to at most ``k`` positive counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    trimmed = counts - cut
-    return trimmed[trimmed > 0]
-
+# Base-2 logarithm of the number of HyperLogLog buckets; about 0.4% standard error.
+LOG_BUCKETS = 16
 
-def _partition_summaries(k: int, col: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            items = batch[col].dropna()
-            total += len(items)
-            summary = _trim(summary.add(items.value_counts(), fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
-        out["tokens"] = 0
-        # One extra row carries the task's item total; its item is null.
-        tail = pd.DataFrame({"item": [None], "count": [0], "tokens": [total]})
-        yield pd.concat([out, tail], ignore_index=True)
 
-    return summarise
+def distinct_estimate(df: DataFrame, col: str, name: str = "estimate") -> DataFrame:
+    """One row with the estimated number of distinct non-null values of ``col``; 0 for none."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(LOG_BUCKETS)))
+    return df.agg(F.coalesce(sketch, F.lit(0)).cast("double").alias(name))
 
 
 def frequent_items(df: DataFrame, col: str, phi: float, eps: float) -> DataFrame:
-    """Items of ``col`` with a share of at least about ``phi``: ``col``, ``cnt_est``.
+    """Values with at least a ``phi`` share of all rows: ``col``, ``cnt_est``.
 
-    Guarantees, for ``N`` non-null items: every item with count >= phi*N is
-    reported, none with count < (phi - eps)*N is, and each estimate is within
-    eps*N of the true count (estimates never exceed it).
+    No value with less than a ``phi - eps`` share is reported, and an estimate
+    is off by at most ``eps`` times the number of rows.
     """
-    if not 0 < eps < phi <= 1:
-        raise ValueError(f"need 0 < eps < phi <= 1, got phi={phi}, eps={eps}")
-    k = math.ceil(1 / eps)
-    summaries = df.select(col).mapInPandas(_partition_summaries(k, col), "item string, count long, tokens long")
-    # Written once, so the cut and the reported counts come from the same summaries
-    # even if a task is recomputed after an executor is lost.
-    summaries = materialize(summaries, "frequent-summaries")
-    total = summaries.agg(F.sum("tokens")).first()[0] or 0
-    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
-    # The (k+1)-th largest merged count; a bounded k+1 rows reach the driver.
-    top = merged.orderBy(F.col("count").desc()).limit(k + 1).collect()
-    cut = top[k]["count"] if len(top) > k else 0
-    threshold = (phi - eps) * total
-    return merged.select(F.col("item").alias(col), (F.col("count") - F.lit(cut)).alias("cnt_est")).where(
-        (F.col("cnt_est") > 0) & (F.col("cnt_est") >= F.lit(threshold))
+    # The sketch's error is 3.5 rows in as many as it tracks, less than half of eps here.
+    tracked = min(1_000_000, math.ceil(8 / eps))
+    most = min(tracked, math.ceil(1 / (phi - eps)) + 1)
+    values = df.where(F.col(col).isNotNull())
+    top = values.agg(F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"), F.count("*").alias("total"))
+    found = top.select("total", F.explode("top").alias("found"))
+    return found.where(F.col("found.count") >= (phi - eps / 2) * F.col("total")).select(
+        F.col("found.item").alias(col), F.col("found.count").alias("cnt_est")
     )

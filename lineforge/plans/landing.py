@@ -59,14 +59,14 @@ def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: landings, late landings and the largest delay in seconds.
 
     Columns: dataset, landings (distinct file_id), late (landed more than a day
-    after modification), max_delay_seconds (landed_at - modified_at). Hidden
+    after modification), max_delay_seconds (landed_at - modified_at, in whole seconds). Hidden
     and superseded landings are included: the report is about arrivals.
     """
     landings = LandingZone(spark, tables_dir).landings().select("dataset", "file_id", "landed_at", "modified_at")
-    delay = F.unix_seconds("landed_at") - F.unix_seconds("modified_at")
+    delay = F.unix_micros("landed_at") - F.unix_micros("modified_at")
     per_landing = landings.dropDuplicates(["file_id"]).select("dataset", delay.alias("delay"))
     return per_landing.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("landings"),
-        F.count(F.when(F.col("delay") > LATE_AFTER_SECONDS, True)).alias("late"),
-        F.max("delay").alias("max_delay_seconds"),
+        F.count(F.when(F.col("delay") > LATE_AFTER_SECONDS * 1_000_000, True)).alias("late"),
+        F.floor(F.max("delay") / 1_000_000).alias("max_delay_seconds"),
     )

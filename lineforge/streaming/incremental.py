@@ -160,9 +160,12 @@ class _LandingJob:
     def apply(self, batch: DataFrame, batch_id: int, attempt: str, fresh: DataFrame) -> None:
         raise NotImplementedError
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, stream_batch: int) -> None:
+        """Apply one micro-batch; the store numbers it, whatever number the stream gives it."""
         spark = batch.sparkSession
         store = self.store()
+        store.create(spark)
+        batch_id = store.next_batch(spark)
         attempt = new_attempt()
         fresh = self.fresh_landings(batch).persist()
         try:

@@ -78,6 +78,11 @@ class TableStore:
         row = spark.read.schema(_COMMIT_SCHEMA).parquet(self.path(_COMMITS)).agg(F.max(BATCH)).first()
         return None if row is None else row[0]
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """Number of the next commit. The store counts by itself: a stream's numbers restart with its checkpoint."""
+        latest = self.latest_batch(spark)
+        return 0 if latest is None else latest + 1
+
     def _snapshot(self, spark: SparkSession, table: str, up_to: int | None) -> tuple[int, str] | None:
         records = spark.read.schema(_SNAPSHOT_SCHEMA).parquet(self.path(_SNAPSHOTS)).where(F.col("table") == table)
         if up_to is not None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lineforge.operators.sketches import distinct_estimate, frequent_items, hll_estimate
+from lineforge.operators.sketches import distinct_estimate, frequent_items
 from lineforge.plans import wordcount
 
 
@@ -32,7 +32,7 @@ def test_frequent_words_bounds(spark, request, which):
         assert abs(est - exact[word]) <= eps * total
 
 
-def test_misra_gries_with_few_counters(spark):
+def test_frequent_items_of_a_small_stream(spark):
     # Made-up stream: one heavy item, a medium one, and many singletons.
     items = ["h"] * 500 + ["m"] * 120 + [f"s{i}" for i in range(380)]
     df = spark.createDataFrame([(x,) for x in items], "w string").repartition(4)
@@ -44,4 +44,4 @@ def test_misra_gries_with_few_counters(spark):
 def test_hll_small_and_empty(spark):
     df = spark.createDataFrame([(str(i % 37),) for i in range(1000)], "w string")
     assert round(distinct_estimate(df, "w").first()[0]) == 37
-    assert hll_estimate({}, 16) == 0.0
+    assert distinct_estimate(df.limit(0), "w").first()[0] == 0
