@@ -155,7 +155,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*others).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     rows = ensure_parallelism(rows.withColumn("key", F.xxhash64("row", "text")), "key")
     anchors = materialize(rows.select("key", "text").mapInArrow(_anchor_rows, "key long, place int, anchor long"), "anchors")
-    repeated = anchors.groupBy("anchor").count().where("count > 1")
+    # Written first, so that the join reads two plain shuffles and Spark can split an anchor with very many places.
+    repeated = materialize(anchors.groupBy("anchor").count().where("count > 1"), "repeated-anchors")
     frequent = F.collect_list(F.when(F.col("count") > FREQUENT, F.col("place")))
     live = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_set("place").alias("places"), frequent.alias("often"))
     live = materialize(live, "live-anchors")
