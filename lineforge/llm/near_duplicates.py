@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lineforge.llm.components import connected_components
 from lineforge.llm.words import column_words, few_rows, mixed, runs_of
@@ -34,7 +33,7 @@ VALUES = TREES * DEPTH
 LOOSE = 76
 #: Neighbours in a sorted order that are compared together.
 TOGETHER = 1024
-#: Members of a group that are compared with all others in the first round, and the growth of that number.
+#: Members of a group, on average, that are compared with all others in the first round, and the growth of that number.
 FIRST_ROUND, GROWTH = 64, 16
 _random = np.random.Generator(np.random.PCG64(5))
 _FACTORS = _random.integers(0, 2**32, VALUES, np.uint64).astype(np.uint32) | np.uint32(1)
@@ -188,9 +187,11 @@ def _exact_links(members: DataFrame) -> DataFrame:
     per_round = FIRST_ROUND
     while not apart.isEmpty():
         # Only what is still outside the pivot's component has links to look for.
-        turn = F.row_number().over(Window.partitionBy("group").orderBy("node"))
-        numbered = apart.withColumn("turn", turn)
-        now = numbered.where(F.col("turn") <= per_round).select("group", "node")
+        # A hash draws about per_round members of each group, or all of a smaller one, without ranking a large group in one task.
+        sizes = materialize(apart.groupBy("group").count(), "group-sizes")
+        drawn = F.pmod(F.xxhash64("node"), F.lit(2**31)) / 2**31 * F.col("count") < per_round
+        dealt = apart.join(sizes, "group").withColumn("drawn", drawn)
+        now = dealt.where("drawn").select("group", "node")
         seekers = near.join(now, ["group", "node"]).select(
             "group", F.col("node").alias("other"), F.col("shingles").alias("other_shingles"), F.col("share").alias("other_share")
         )
@@ -198,7 +199,7 @@ def _exact_links(members: DataFrame) -> DataFrame:
         close &= (100 * F.least(size, other_size) >= PERCENT * F.greatest(size, other_size))
         found = near.join(seekers, "group").where(close).where(_linked(common, size, other_size))
         links = materialize(links.unionByName(found.select(F.col("node").alias("a"), F.col("other").alias("b"))), "links")
-        later = numbered.where(F.col("turn") > per_round).select("group", "node", "pivot")
+        later = dealt.where("not drawn").select("group", "node", "pivot")
         if later.isEmpty():
             break
         per_round *= GROWTH
