@@ -65,6 +65,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     every = None if args.every == "available-now" else args.every
     query = job.start(landings, args.checkpoint, available_now=every is None, processing_time=every)
     query.awaitTermination()
+    job.catch_up(spark)
     if args.compact:
         job.compact(spark)
 

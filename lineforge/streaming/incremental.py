@@ -13,6 +13,11 @@ micro-batch. And each micro-batch only applies landings that no committed
 attempt has applied yet (an anti-join against the store's landing log), so a
 micro-batch that is replayed after a stop cannot apply a landing twice.
 
+Lines may reach the lines table after their landing's log row. A landing that has
+no lines yet is noted as waiting, and every later micro-batch, or
+:meth:`catch_up` when no landing follows, takes its lines once they are there.
+The lines of one landing must be appended in one write.
+
 Which landing of a path is current is always decided by the greatest
 ``(landed_at, file_id)`` among the landings applied so far, so landings that
 arrive late or out of order give the same final tables.
@@ -37,6 +42,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
+    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -71,6 +77,8 @@ _APPLIED_SCHEMA = StructType(
     ]
 )
 
+_ARRIVALS_SCHEMA = StructType([*_APPLIED_SCHEMA.fields, StructField("arrived", BooleanType())])
+
 _QUARANTINE_SCHEMA = StructType(
     [
         StructField("file_id", LongType()),
@@ -121,6 +129,10 @@ def _current_per_path(applied: DataFrame) -> DataFrame:
     return applied.groupBy("path").agg(best).select(F.col("__best.file_id").alias("file_id"), "path")
 
 
+def _ids(fresh: DataFrame, waiting: DataFrame) -> DataFrame:
+    return fresh.select("file_id").unionByName(waiting.select("file_id"))
+
+
 @dataclass
 class _LandingJob:
     """Shared plumbing: a landing zone, one dataset, and a store."""
@@ -131,7 +143,7 @@ class _LandingJob:
     tables: dict[str, StructType] = field(default_factory=dict)
 
     def store(self) -> TableStore:
-        return TableStore(self.store_root, {"applied": _APPLIED_SCHEMA, **self.tables})
+        return TableStore(self.store_root, {"applied": _APPLIED_SCHEMA, "arrivals": _ARRIVALS_SCHEMA, **self.tables})
 
     def fresh_landings(self, batch: DataFrame) -> DataFrame:
         """Visible landings of the dataset in ``batch`` that were never applied."""
@@ -139,28 +151,44 @@ class _LandingJob:
         applied = self.store().read(spark, "applied").select("file_id")
         return (
             batch.where((F.col("dataset") == self.dataset) & ~is_hidden("path"))
-            .select("file_id", "path", "landed_at")
+            .select("file_id", "path", "landed_at", "size_bytes")
             .dropDuplicates(["file_id"])
             .join(applied, "file_id", "left_anti")
         )
 
-    def lines_of(self, spark: SparkSession, file_ids: DataFrame) -> DataFrame:
-        """Distinct lines (file_id, offset, line) of the given landings.
+    def waiting_landings(self, spark: SparkSession) -> DataFrame:
+        """Applied landings whose lines were not there yet."""
+        arrivals = self.store().read(spark, "arrivals").groupBy("file_id", "path", "landed_at")
+        return arrivals.agg(F.max("arrived").alias("arrived")).where(~F.col("arrived")).drop("arrived")
+
+    def arrivals(self, lines: DataFrame, fresh: DataFrame, waiting: DataFrame) -> DataFrame:
+        """What changes about waiting: fresh landings without lines, and waiting ones that have some now."""
+        expected = fresh.where(F.coalesce("size_bytes", F.lit(1)) > 0).drop("size_bytes")
+        landings = expected.withColumn("waited", F.lit(False)).unionByName(waiting.withColumn("waited", F.lit(True)))
+        present = self.lines_of(lines.select("file_id"), landings).withColumn("arrived", F.lit(True))
+        known = landings.join(present, "file_id", "left").withColumn("arrived", F.coalesce("arrived", F.lit(False)))
+        return known.where(F.col("waited") == F.col("arrived"))
+
+    def lines_of(self, lines: DataFrame, file_ids: DataFrame) -> DataFrame:
+        """Distinct rows of ``lines`` that belong to the given landings.
 
         A micro-batch usually brings few landings; up to ``FILTER_IDS`` of them
         are passed as an ``IN`` filter, which reaches the Parquet scan and skips
         row groups of other files. More ids are matched with a semi-join.
         """
-        lines = LandingZone(spark, self.zone_root).lines(self.dataset).select("file_id", "offset", "line")
         ids = [r.file_id for r in file_ids.select("file_id").distinct().limit(FILTER_IDS + 1).collect()]
         if len(ids) <= FILTER_IDS:
             return distinct_lines(lines.where(F.col("file_id").isin(ids)))
         return distinct_lines(lines.join(bounded_broadcast(file_ids.select("file_id")), "file_id", "left_semi"))
 
-    def apply(self, batch: DataFrame, batch_id: int, attempt: str, fresh: DataFrame) -> None:
+    def apply(self, lines: DataFrame, fresh: DataFrame, waiting: DataFrame, batch_id: int, attempt: str) -> None:
         raise NotImplementedError
 
-    def handle(self, batch: DataFrame, stream_batch: int) -> None:
+    def catch_up(self, spark: SparkSession) -> None:
+        """Take lines that came after their landing, without a new landing."""
+        self.handle(spark.createDataFrame([], LANDING_LOG_SCHEMA))
+
+    def handle(self, batch: DataFrame, stream_batch: int = 0) -> None:
         """Apply one micro-batch; the store numbers it, whatever number the stream gives it."""
         spark = batch.sparkSession
         store = self.store()
@@ -168,8 +196,12 @@ class _LandingJob:
         batch_id = store.next_batch(spark)
         attempt = new_attempt()
         fresh = self.fresh_landings(batch).persist()
+        waiting = self.waiting_landings(spark)
+        # Listed once, so that every step of this batch sees the same files.
+        lines = LandingZone(spark, self.zone_root).lines(self.dataset).select("file_id", "offset", "line")
         try:
-            self.apply(batch, batch_id, attempt, fresh)
+            self.apply(lines, fresh, waiting, batch_id, attempt)
+            store.append("arrivals", self.arrivals(lines, fresh, waiting), batch_id, attempt)
             store.append("applied", fresh, batch_id, attempt)
             store.commit(spark, batch_id, attempt)
         finally:
@@ -201,9 +233,8 @@ class IncrementalIngest(_LandingJob):
             raise ValueError(f"incremental ingestion handles {sorted(_ROW_SCHEMAS)}, not {self.dataset!r}")
         self.tables = {"rows": _ROW_SCHEMAS[self.dataset], "quarantine": _QUARANTINE_SCHEMA}
 
-    def apply(self, batch: DataFrame, batch_id: int, attempt: str, fresh: DataFrame) -> None:
-        spark = batch.sparkSession
-        lines = self.lines_of(spark, fresh)
+    def apply(self, lines: DataFrame, fresh: DataFrame, waiting: DataFrame, batch_id: int, attempt: str) -> None:
+        lines = self.lines_of(lines, _ids(fresh, waiting))
         if self.dataset == "scores":
             parsed = parse_label_numbers(lines).withColumn("field", F.lit(None).cast("string"))
         else:
@@ -254,9 +285,8 @@ class WordCountStream(_LandingJob):
     def __post_init__(self) -> None:
         self.tables = {"deltas": _DELTA_SCHEMA}
 
-    def apply(self, batch: DataFrame, batch_id: int, attempt: str, fresh: DataFrame) -> None:
-        spark = batch.sparkSession
-        counts = _counts_of(self.lines_of(spark, fresh))
+    def apply(self, lines: DataFrame, fresh: DataFrame, waiting: DataFrame, batch_id: int, attempt: str) -> None:
+        counts = _counts_of(self.lines_of(lines, _ids(fresh, waiting)))
         deltas = counts.groupBy("word").agg(F.sum("cnt").cast("long").alias("delta"))
         self.store().append("deltas", deltas, batch_id, attempt)
 
@@ -279,22 +309,27 @@ class WordCountStream(_LandingJob):
 class WordCountMerge(WordCountStream):
     """Word counts of the corpus folder's current files, merged landing by landing."""
 
-    def apply(self, batch: DataFrame, batch_id: int, attempt: str, fresh: DataFrame) -> None:
-        spark = batch.sparkSession
+    def apply(self, lines: DataFrame, fresh: DataFrame, waiting: DataFrame, batch_id: int, attempt: str) -> None:
         store = self.store()
-        applied = store.read(spark, "applied").select("file_id", "path", "landed_at")
+        applied = store.read(lines.sparkSession, "applied").select("file_id", "path", "landed_at")
+        fresh = fresh.select("file_id", "path", "landed_at")
         before = _current_per_path(applied).withColumnRenamed("file_id", "before")
-        touched = fresh.select("path").distinct()
+        touched = fresh.unionByName(waiting).select("path").distinct()
         candidates = applied.join(touched, "path", "left_semi").unionByName(fresh)
         after = _current_per_path(candidates).withColumnRenamed("file_id", "after")
-        changes = after.join(before, "path", "left").where(
-            F.col("before").isNull() | (F.col("before") != F.col("after"))
+        # A waiting landing has added nothing yet: its words are never taken back, and added when it is still current.
+        uncounted = waiting.select("file_id")
+        changes = after.join(before, "path", "left")
+        replaced = F.col("before").isNull() | (F.col("before") != F.col("after"))
+        added = changes.where(replaced).select(F.col("after").alias("file_id")).unionByName(
+            changes.where(~replaced).select(F.col("after").alias("file_id")).join(uncounted, "file_id", "left_semi")
         )
-        signs = changes.select(F.col("after").alias("file_id"), F.lit(1).alias("sign")).unionByName(
-            changes.where(F.col("before").isNotNull()).select(F.col("before").alias("file_id"), F.lit(-1).alias("sign"))
+        removed = changes.where(replaced & F.col("before").isNotNull()).select(F.col("before").alias("file_id"))
+        signs = added.withColumn("sign", F.lit(1)).unionByName(
+            removed.join(uncounted, "file_id", "left_anti").withColumn("sign", F.lit(-1))
         ).persist()
         try:
-            counts = _counts_of(self.lines_of(spark, signs))
+            counts = _counts_of(self.lines_of(lines, signs))
             deltas = (
                 counts.join(bounded_broadcast(signs), "file_id")
                 .groupBy("word")

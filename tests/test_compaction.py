@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from lineforge.plans import ingest, landing
 from lineforge.sources.landing import LandingZone
-from lineforge.streaming import IncrementalIngest
+from lineforge.streaming import IncrementalIngest, WordCountMerge, WordCountStream
 
 
 def test_rows_after_compaction_survive_a_new_checkpoint(spark, small_tables, scratch):
@@ -24,12 +25,53 @@ def test_rows_after_compaction_survive_a_new_checkpoint(spark, small_tables, scr
     assert got == sorted(map(tuple, ingest.ingest_pair_lines(spark, small_tables).select(columns).collect()))
 
 
+LOG = "file_id long, dataset string, path string, size_bytes long, modified_at timestamp, landed_at timestamp, codec string"
+
+
+@pytest.mark.parametrize("kind", ["pairs", "merge", "stream"])
+def test_lines_that_come_after_their_landing_are_taken_once(spark, scratch, kind):
+    # Made up for the test: file 2 replaces file 1, file 4 replaces file 3, file 5 is empty.
+    dataset, table = ("pairs", "pair_lines") if kind == "pairs" else ("corpus", "corpus_lines")
+    zone = str(scratch)
+
+    def land(*files):
+        rows = [(i, dataset, f"/landing/{dataset}/{name}", size, None, datetime(2026, 11, i), None) for i, name, size in files]
+        return spark.createDataFrame(rows, LOG)
+
+    def add(*file_ids):
+        rows = [(i, 4 * n, f"{i} {n}") for i in file_ids for n in range(2)]
+        spark.createDataFrame(rows, "file_id long, offset long, line string").write.mode("append").parquet(f"{zone}/{table}.parquet")
+
+    def state():
+        columns = ["file_id", "k2"] if kind == "pairs" else ["word", "cnt"]
+        return sorted(map(tuple, job.table(spark).select(columns).collect()))
+
+    def expected(*file_ids):
+        if kind == "pairs":
+            return sorted((i, n) for i in file_ids for n in range(2))
+        words = [w for i in file_ids for n in range(2) for w in (str(i), str(n))]
+        return sorted((w, words.count(w)) for w in set(words))
+
+    job = {"pairs": lambda s: IncrementalIngest(zone, s, "pairs"), "merge": lambda s: WordCountMerge(zone, s), "stream": lambda s: WordCountStream(zone, s)}[kind](f"{zone}/store")
+    replaced = (1, 3) if kind == "stream" else ()
+    add(1)
+    job.handle(land((1, "a", 8), (3, "b", 8), (5, "c", 0)))
+    assert state() == expected(1)
+    add(3)
+    job.handle(land((2, "a", 8), (4, "b", 8)))
+    assert state() == expected(*replaced)
+    add(2, 4)
+    for _ in range(2):
+        job.catch_up(spark)
+        assert state() == expected(2, 4, *replaced)
+    assert job.waiting_landings(spark).isEmpty()
+
+
 def test_delays_count_parts_of_a_second(spark, scratch):
     day = datetime(2026, 11, 2, 0, 0, 0, 900_000)
     rows = [
         (1, "pairs", "/landing/pairs/a", 1, datetime(2026, 11, 1, 0, 0, 0, 900_000), day, None),
         (2, "pairs", "/landing/pairs/b", 1, datetime(2026, 11, 1, 0, 0, 0, 899_999), day, None),
     ]
-    schema = "file_id long, dataset string, path string, size_bytes long, modified_at timestamp, landed_at timestamp, codec string"
-    spark.createDataFrame(rows, schema).write.parquet(str(scratch / "landed_files.parquet"))
+    spark.createDataFrame(rows, LOG).write.parquet(str(scratch / "landed_files.parquet"))
     assert [tuple(r) for r in landing.landing_delays(spark, str(scratch)).collect()] == [("pairs", 2, 1, 86400)]
