@@ -54,6 +54,19 @@ def no_docs(spark):
     return spark.createDataFrame([], DOCS)
 
 
+def test_members_apart_from_the_pivot_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FIRST_ROUND", 2)
+    monkeypatch.setattr(near_duplicates, "GROWTH", 2)
+    # One loose group around node 0: runs of numbers, each linked with the next few only.
+    sets = {n: range(10 * n, 10 * n + 100) for n in range(40)}
+    members = spark.createDataFrame([(1, n, 0, list(s)) for n, s in sets.items() if n % 20 < 15], "group long, node long, pivot long, shingles array<long>")
+    roots = near_duplicates.connected_components(near_duplicates._exact_links(members))
+    groups = {}
+    for node, root in map(tuple, roots.collect()):
+        groups.setdefault(root, set()).add(node)
+    assert sorted(map(sorted, groups.values())) == [list(range(15)), list(range(20, 35))]
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows, no_docs):
     sets = []
     for _, text, *_ in rows:
