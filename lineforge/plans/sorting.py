@@ -195,37 +195,37 @@ def _sorted(rows: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
 def export_sort_by_value(
     spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str, strict: bool = False
 ) -> None:
-    """Write ``num<TAB>label`` lines, number descending, and the quarantine."""
+    """Write ``num<TAB>label`` lines, number descending, after the quarantine."""
     zone = LandingZone(spark, tables_dir)
     if strict:
         require_all_valid(score_records(zone), LOCATION)
+    score_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
     rows = _sorted(_located(zone, "scores", "num", "label"), by_value_order())
     write_key_value(rows, "num", "label", output_path)
-    score_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def export_secondary_sort(
     spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str, strict: bool = False
 ) -> None:
-    """Write ``k1<TAB>k2`` lines in secondary-sort order, and the quarantine."""
+    """Write ``k1<TAB>k2`` lines in secondary-sort order, after the quarantine."""
     zone = LandingZone(spark, tables_dir)
     if strict:
         require_all_valid(pair_records(zone), LOCATION)
+    pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
     rows = _sorted(_located(zone, "pairs", "k1", "k2"), secondary_order())
     write_key_value(rows, "k1", "k2", output_path)
-    pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def export_sort_lines_numeric(
     spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str, strict: bool = False
 ) -> None:
-    """Write the valid pair lines unchanged in numeric order, and the quarantine."""
+    """Write the valid pair lines unchanged in numeric order, after the quarantine."""
     zone = LandingZone(spark, tables_dir)
     if strict:
         require_all_valid(pair_records(zone), LOCATION)
+    pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
     rows = _sorted(_located(zone, "pairs", "line", "k1", "k2"), numeric_line_order())
     write_lines(rows, "line", output_path)
-    pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def export_secondary_sort_sharded(
@@ -233,10 +233,10 @@ def export_secondary_sort_sharded(
 ) -> None:
     """Write ``bucket=<b>/`` folders of ``k1<TAB>k2`` lines, each in secondary-sort order."""
     zone = LandingZone(spark, tables_dir)
+    pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
     rows = _located(zone, "pairs", "k1", "k2")
     order = [*secondary_order(), *LOCATION_KEYS]
     write_sorted_buckets(rows, "k1", order, n, key_value_text("k1", "k2"), output_path, distinct_on=LOCATION)
-    pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def export_sort_lines_numeric_sharded(
@@ -244,7 +244,7 @@ def export_sort_lines_numeric_sharded(
 ) -> None:
     """Write ``bucket=<b>/`` folders of the valid pair lines, each in numeric order."""
     zone = LandingZone(spark, tables_dir)
+    pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)
     rows = _located(zone, "pairs", "line", "k1", "k2")
     order = [*numeric_line_order(), *LOCATION_KEYS]
     write_sorted_buckets(rows, "k1", order, n, F.col("line"), output_path, distinct_on=LOCATION, stage_input=False)
-    pair_rejects(zone).write.mode("errorifexists").parquet(quarantine_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lineforge.operators.ingest import MalformedLineError
@@ -81,6 +82,13 @@ def test_word_count_order_and_counts(spark, zone):
     assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
 
 
+def test_export_leaves_no_output_if_the_quarantine_exists(spark, zone, scratch):
+    (scratch / "quarantine").mkdir()
+    with pytest.raises(AnalysisException):
+        sorting.export_secondary_sort(spark, zone, str(scratch / "out"), str(scratch / "quarantine"))
+    assert not (scratch / "out").exists()
+
+
 def test_word_count_export_round_trip(spark, zone, scratch, many_files):
     out = scratch / "word_count"
     wordcount.export_word_count(spark, zone, str(out))
