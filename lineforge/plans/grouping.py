@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.operators import grouping, sharding
+from lineforge.operators.joins import join_bounded
 from lineforge.operators.ordering import asc, desc, with_position
 from lineforge.plans.records import (
     LOCATION,
@@ -55,6 +56,23 @@ def nums_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouping.group_ordered_values(rows, "label", "num", "nums")
 
 
+def average_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each label's typical number: label, cnt, mean, median.
+
+    Sums are exact decimals, since they can exceed 64 bits. Medians come from
+    positions in one global sort, so a label with very many lines is spread.
+    """
+    rows = valid_scores_undeduplicated(LandingZone(spark, tables_dir), "label", "num")
+    order = [asc("label"), asc("num"), *LOCATION_KEYS]
+    placed = with_position(rows, order, distinct_on=LOCATION, within=["label"], stage_input=True)
+    exact = F.sum(F.col("num").cast("decimal(28,0)")).cast("double")
+    totals = placed.groupBy("label").agg(F.count(F.lit(1)).alias("cnt"), (exact / F.count(F.lit(1))).alias("mean"))
+    middle = join_bounded(placed, totals, "label").where("pos in ((cnt + 1) div 2, cnt div 2 + 1)")
+    return middle.groupBy("label").agg(
+        F.first("cnt").alias("cnt"), F.first("mean").alias("mean"), (exact / F.count(F.lit(1))).alias("median")
+    )
+
+
 def flatten_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per valid pair line: k1 as decimal text, idx within k1 (k2 descending), value.
 
