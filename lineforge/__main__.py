@@ -47,6 +47,12 @@ def _file_jobs() -> dict[str, Callable[[SparkSession, argparse.Namespace], None]
         "sort-by-value-files": lambda s, a: files.sort_by_value_files(s, a.input, a.out, a.quarantine),
         "secondary-sort-files": lambda s, a: files.secondary_sort_files(s, a.input, a.out, a.quarantine),
         "sort-lines-numeric-files": lambda s, a: files.sort_lines_numeric_files(s, a.input, a.out, a.quarantine),
+        "secondary-sort-files-sharded": lambda s, a: files.secondary_sort_files_sharded(
+            s, a.input, a.out, a.quarantine, a.shards
+        ),
+        "sort-lines-numeric-files-sharded": lambda s, a: files.sort_lines_numeric_files_sharded(
+            s, a.input, a.out, a.quarantine, a.shards
+        ),
     }
 
 
@@ -85,6 +91,7 @@ def parser() -> argparse.ArgumentParser:
         job.add_argument("--input", required=True, help="text file or folder")
         job.add_argument("--out", required=True, help="new output folder")
         job.add_argument("--quarantine", help="new folder for malformed lines; without it they fail the run")
+        job.add_argument("--shards", type=int, default=sorting.SHARDS, help="number of shards")
     for name in _stream_jobs():
         job = jobs.add_parser(name, help=f"{name}: keep a table current as files land")
         job.add_argument("--tables", required=True, help="folder holding the lines tables")
@@ -100,7 +107,8 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     needs_quarantine = {"sort-by-value", "secondary-sort", "sort-lines-numeric", "ingest-scores", "ingest-pairs"}
-    if (args.job in needs_quarantine or args.job.endswith("-sharded")) and not args.quarantine:
+    needs_quarantine |= {name for name in _zone_jobs() if name.endswith("-sharded")}
+    if args.job in needs_quarantine and not args.quarantine:
         parser().error(f"{args.job} needs --quarantine")
     # Batch jobs run without the web UI; stage times come from the event log.
     spark = SparkSession.builder.appName(f"lineforge {args.job}").config("spark.ui.enabled", "false").getOrCreate()

@@ -62,6 +62,18 @@ def _columns(keys: Sequence[SortKey]) -> list[Column]:
     return [k.column() for k in keys]
 
 
+# Part files are numbered with five digits, so up to here their name order is the sort order.
+MAX_PARTS = 100_000
+
+
+def _range_partitioned(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """``df`` range-partitioned on ``cols``, into at most ``MAX_PARTS`` partitions."""
+    conf = df.sparkSession.conf
+    planned = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    parts = max(int(planned or 0), int(conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionByRange(*cols) if parts <= MAX_PARTS else df.repartitionByRange(MAX_PARTS, *cols)
+
+
 def ordered(
     df: DataFrame,
     keys: Sequence[SortKey],
@@ -83,10 +95,10 @@ def ordered(
     if stage_input:
         df = materialize(df, "sort-input")
     cols = _columns(keys)
-    if not distinct_on:
-        return df.orderBy(*cols)
-    subset = list(dict.fromkeys([k.name for k in keys] + list(distinct_on)))
-    return df.repartitionByRange(*cols).dropDuplicates(subset).sortWithinPartitions(*cols)
+    spread = _range_partitioned(df, cols)
+    if distinct_on:
+        spread = spread.dropDuplicates(list(dict.fromkeys([k.name for k in keys] + list(distinct_on))))
+    return spread.sortWithinPartitions(*cols)
 
 
 def with_position(

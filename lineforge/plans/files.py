@@ -1,4 +1,4 @@
-"""The four text jobs from text files to text files.
+"""The text jobs from text files to text files.
 
 Each job reads a file or folder with Spark's text source (hidden ``_``/``.``
 files skipped, ``.gz`` decompressed), runs the same operators as the
@@ -24,10 +24,11 @@ from lineforge.operators.grouping import count_by_key
 from lineforge.operators.ingest import parse_int_pairs, parse_label_numbers, rejected, require_all_valid, valid
 from lineforge.operators.ordering import SortKey, asc, ordered
 from lineforge.operators.partitioning import ensure_parallelism
+from lineforge.operators.sharding import write_sorted_buckets
 from lineforge.operators.text import words
-from lineforge.plans.sorting import by_value_order, numeric_line_order, secondary_order
+from lineforge.plans.sorting import SHARDS, by_value_order, numeric_line_order, secondary_order
 from lineforge.plans.wordcount import WORD_ORDER
-from lineforge.sources.textfiles import read_lines, write_key_value, write_lines
+from lineforge.sources.textfiles import key_value_text, read_lines, write_key_value, write_lines
 
 _ROW = "row"
 _FILE = "file"
@@ -45,27 +46,36 @@ def numbered_lines(spark: SparkSession, input_path: str) -> DataFrame:
 
 def word_count_files(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Write ``word<TAB>count`` lines for all words under ``input_path``, words descending."""
-    lines = ensure_parallelism(read_lines(spark, input_path), "value")
-    counts = count_by_key(words(lines, "value"), "word", "cnt")
+    counts = count_by_key(words(numbered_lines(spark, input_path), "line"), "word", "cnt")
     write_key_value(ordered(counts, WORD_ORDER), "word", "cnt", output_path)
 
 
-def _sorted_records(
+def _valid_records(
     spark: SparkSession,
     input_path: str,
     parse: Callable[[DataFrame], DataFrame],
-    keys: list[SortKey],
     cols: list[str],
     quarantine_path: str | None,
 ) -> DataFrame:
+    """``cols`` and row number of the valid lines; the others fail the run or are written to the quarantine."""
     parsed = parse(numbered_lines(spark, input_path))
     if quarantine_path is None:
         require_all_valid(parsed, [_FILE, _ROW])
     else:
         bad = rejected(parsed).select(_FILE, _ROW, "line", "reason")
         bad.write.mode("errorifexists").parquet(quarantine_path)
-    rows = valid(parsed).select(*cols, _ROW)
-    return ordered(rows, [*keys, asc(_ROW)])
+    return valid(parsed).select(*cols, _ROW)
+
+
+def _sorted_records(
+    spark: SparkSession,
+    input_path: str,
+    parse: Callable[[DataFrame], DataFrame],
+    keys: list[SortKey],
+    cols: list[str],
+    quarantine_path: str | None,
+) -> DataFrame:
+    return ordered(_valid_records(spark, input_path, parse, cols, quarantine_path), [*keys, asc(_ROW)])
 
 
 def sort_by_value_files(
@@ -92,3 +102,20 @@ def sort_lines_numeric_files(
         spark, input_path, parse_int_pairs, numeric_line_order(), ["line", "k1", "k2"], quarantine_path
     )
     write_lines(rows, F.col("line"), output_path)
+
+
+def secondary_sort_files_sharded(
+    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None, n: int = SHARDS
+) -> None:
+    """Write ``bucket=<b>/`` folders of ``k1<TAB>k2`` lines, each key in one of ``n`` shards, in secondary-sort order."""
+    rows = _valid_records(spark, input_path, parse_int_pairs, ["k1", "k2"], quarantine_path)
+    write_sorted_buckets(rows, "k1", [*secondary_order(), asc(_ROW)], n, key_value_text("k1", "k2"), output_path)
+
+
+def sort_lines_numeric_files_sharded(
+    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None, n: int = SHARDS
+) -> None:
+    """Write ``bucket=<b>/`` folders of unchanged integer-pair lines, each key in one of ``n`` shards, in numeric order."""
+    rows = _valid_records(spark, input_path, parse_int_pairs, ["line", "k1", "k2"], quarantine_path)
+    order = [*numeric_line_order(), asc(_ROW)]
+    write_sorted_buckets(rows, "k1", order, n, F.col("line"), output_path, stage_input=False)

@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from lineforge.functions.buckets import bucket_of
+from lineforge.operators import ordering
 from lineforge.operators.ingest import MalformedLineError
 from lineforge.plans import files
 
@@ -75,3 +77,24 @@ def test_command_line(spark, scratch):
     assert _part_lines(scratch / "out") == ["1\t3", "2\t1"]
     with pytest.raises(SystemExit):
         main(["secondary-sort", "--tables", str(scratch), "--out", str(scratch / "x")])
+
+
+def test_sharded_output_from_files(spark, scratch, many_files):
+    lines = [f"{k} {v} x" for k in (5, -3, 7, 7, 12, -2147483648) for v in (9, 10, 1)] + ["bad"]
+    _write(scratch / "pairs", "p.txt", lines, compress=True)
+    jobs = {files.sort_lines_numeric_files_sharded: (1, "{} {} x"), files.secondary_sort_files_sharded: (-1, "{}\t{}")}
+    for job, (direction, form) in jobs.items():
+        out = scratch / job.__name__
+        job(spark, str(scratch / "pairs"), str(out), str(scratch / f"bad-{job.__name__}"), 3)
+        pairs = [(int(x.split()[0]), int(x.split()[1])) for x in lines[:-1]]
+        shard = dict(map(tuple, spark.createDataFrame([(k,) for k, _ in set(pairs)], "k int").select("k", bucket_of("k", 3)).collect()))
+        want = {b: [form.format(*p) for p in sorted((p for p in pairs if shard[p[0]] == b), key=lambda p: (p[0], direction * p[1]))] for b in shard.values()}
+        assert {int(f.name.split("=")[1]): _part_lines(f) for f in out.glob("bucket=*")} == want
+
+
+def test_name_order_holds_for_any_number_of_partitions(spark, scratch, many_files, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_PARTS", 3)
+    _write(scratch / "in", "a.txt", [f"w{i:03}" for i in range(200)])
+    files.word_count_files(spark, str(scratch / "in"), str(scratch / "out"))
+    assert len(list((scratch / "out").glob("part-*"))) == 3
+    assert _part_lines(scratch / "out") == [f"w{i:03}\t1" for i in reversed(range(200))]
