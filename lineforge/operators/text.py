@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lineforge.functions.offsets import piece_starts
 from lineforge.functions.tokens import token_array
-from lineforge.operators.joins import has_at_most
+from lineforge.operators.joins import bounded_broadcast, has_at_most
 from lineforge.operators.scratch import materialize
 
 
@@ -81,14 +81,13 @@ def weighted_lines(
     return lines.select("*", one).unionByName(extra)
 
 
-def weighted_words(
-    lines: DataFrame,
-    col: str,
-    keys: Sequence[str],
-    keep: Sequence[str] = (),
-    word: str = "word",
-    max_repeated: int | None = None,
-) -> DataFrame:
-    """Token rows of :func:`weighted_lines`: ``keep``, ``word``, ``weight``."""
-    weighted = weighted_lines(lines, keys, max_repeated)
-    return weighted.select(*keep, F.explode(token_array(col)).alias(word), "weight")
+def once_each(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lines`` without copies: rows equal on ``keys``, which are equal in full.
+
+    Only the keys are shuffled to find the repeated ones. All other lines pass as
+    they are, so their text isn't shuffled.
+    """
+    repeated = lines.groupBy(*keys).count().where("count > 1").select(*keys)
+    repeated = bounded_broadcast(materialize(repeated, "repeated-lines"))
+    copies = lines.join(repeated, list(keys), "left_semi").dropDuplicates(list(keys))
+    return lines.join(repeated, list(keys), "left_anti").unionByName(copies)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.operators.ingest import PARSED
+from lineforge.operators.ingest import PARSED, parse_int_pairs, valid
 from lineforge.operators.joins import has_at_most
 from lineforge.plans.records import (
     pair_records,
@@ -20,7 +20,7 @@ from lineforge.plans.records import (
     valid_pairs,
     valid_scores,
 )
-from lineforge.sources.landing import LandingZone, current_files
+from lineforge.sources.landing import LandingZone, current_files, folder_lines
 
 
 def ingest_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def ingest_pair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def derive_line_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid pair lines kept as text with their parsed keys: file_id, offset, line, k1, k2."""
-    return valid_pairs(LandingZone(spark, tables_dir), "line", "k1", "k2")
+    lines = folder_lines(LandingZone(spark, tables_dir), "pairs", with_path=False)
+    return valid(parse_int_pairs(lines)).select("file_id", "offset", "line", "k1", "k2")
 
 
 def reject_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

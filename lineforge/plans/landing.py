@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lineforge.functions.tokens import token_count
 from lineforge.operators.joins import has_at_most
-from lineforge.operators.text import weighted_lines
 from lineforge.sources import landing
 from lineforge.sources.landing import LandingZone
 
@@ -31,15 +30,8 @@ def token_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and tokens of every current corpus file, empty files included."""
     zone = LandingZone(spark, tables_dir)
     files = landing.current_files(zone.landings(), "corpus").select("path", "file_id")
-    lines = landing.current_lines(zone, "corpus")
-    if zone.scans_narrowly("corpus"):
-        lines = landing.distinct_lines(lines).withColumn("weight", F.lit(1))
-    else:
-        # Copies are netted out by weight, so line text is never shuffled.
-        lines = weighted_lines(lines, ["file_id", "offset"])
-    sizes = lines.groupBy("file_id").agg(
-        F.sum("weight").alias("lines"), F.sum(F.col("weight") * token_count("line")).alias("tokens")
-    )
+    lines = landing.folder_lines(zone, "corpus", with_path=False)
+    sizes = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"), F.sum(token_count("line")).alias("tokens"))
     # sizes has at most one row per current file, so the file count bounds it.
     per_file = F.broadcast(sizes) if has_at_most(files) else sizes
     joined = files.join(per_file, "file_id", "left")

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.functions.tokens import token_array
+from lineforge.operators.grouping import count_by_key
 from lineforge.operators.joins import join_bounded
 from lineforge.operators.scratch import materialize
-from lineforge.operators.text import weighted_lines
-from lineforge.plans.wordcount import corpus_word_counts
+from lineforge.plans.wordcount import corpus_lines, corpus_word_counts
 from lineforge.sources.landing import LandingZone, current_files, current_lines
 
 
@@ -37,12 +37,10 @@ def next_word_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``share`` is the pair's part of all pairs that start with ``word``.
     """
-    lines = weighted_lines(current_lines(LandingZone(spark, tables_dir), "corpus"), ["file_id", "offset"])
-    tokens = lines.select(token_array("line").alias("tokens"), "weight").where(F.size("tokens") > 1)
+    tokens = corpus_lines(LandingZone(spark, tables_dir)).select(token_array("line").alias("tokens")).where(F.size("tokens") > 1)
     others = F.size("tokens") - 1
     pairs = F.arrays_zip(F.slice("tokens", 1, others).alias("word"), F.slice("tokens", 2, others).alias("next_word"))
-    counts = tokens.select(F.inline(pairs), "weight").groupBy("word", "next_word").agg(F.sum("weight").alias("cnt"))
-    counts = materialize(counts, "word-pairs")
+    counts = materialize(count_by_key(tokens.select(F.inline(pairs)), ["word", "next_word"], "cnt"), "word-pairs")
     totals = counts.groupBy("word").agg(F.sum("cnt").alias("total"))
     return join_bounded(counts, totals, "word").select("word", "next_word", "cnt", (F.col("cnt") / F.col("total")).alias("share"))
 

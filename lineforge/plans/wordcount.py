@@ -16,8 +16,8 @@ from lineforge.operators.grouping import count_by_key
 from lineforge.operators.joins import join_bounded
 from lineforge.operators.ordering import asc, desc, ordered, with_position
 from lineforge.operators.partitioning import ensure_parallelism
-from lineforge.operators.text import token_trace, tokenize, weighted_words, words
-from lineforge.sources.landing import LandingZone, current_files, current_lines, distinct_lines
+from lineforge.operators.text import token_trace, tokenize, words
+from lineforge.sources.landing import LandingZone, current_files, current_lines, folder_lines
 from lineforge.sources.textfiles import write_key_value, write_lines
 
 # Order of a word count: words descending by bytes.
@@ -29,7 +29,7 @@ FREQUENCY_ORDER = [desc("cnt"), asc("word")]
 
 def corpus_lines(zone: LandingZone) -> DataFrame:
     """Distinct lines of the current corpus files: file_id, offset, line."""
-    return distinct_lines(current_lines(zone, "corpus"))
+    return folder_lines(zone, "corpus", with_path=False)
 
 
 def corpus_words(zone: LandingZone) -> DataFrame:
@@ -43,19 +43,9 @@ def word_counts(tokens: DataFrame) -> DataFrame:
 
 
 def corpus_word_counts(zone: LandingZone, by_file: bool = False) -> DataFrame:
-    """word, cnt (with ``file_id`` first when ``by_file``) over the corpus folder.
-
-    When the lines table is spread because it scans narrowly, its copies are
-    already gone and tokens are simply counted. Otherwise the copies are
-    accounted for with :func:`weighted_words`, so the line text is never
-    shuffled; only the keys and the partial word counts are.
-    """
+    """word, cnt (with ``file_id`` first when ``by_file``) over the corpus folder."""
     keep = ["file_id"] if by_file else []
-    group = [*keep, "word"]
-    if zone.scans_narrowly("corpus"):
-        return count_by_key(tokenize(corpus_lines(zone), "line", keep=keep), group, "cnt")
-    weighted = weighted_words(current_lines(zone, "corpus"), "line", ["file_id", "offset"], keep=keep)
-    return weighted.groupBy(*group).agg(F.sum("weight").cast("long").alias("cnt"))
+    return count_by_key(tokenize(corpus_lines(zone), "line", keep=keep), [*keep, "word"], "cnt")
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

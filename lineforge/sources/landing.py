@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lineforge.operators.joins import bounded_broadcast
 from lineforge.operators.partitioning import ensure_parallelism
+from lineforge.operators.text import once_each
 
 # Dataset folder name and the table holding the lines of its files.
 LINES_TABLES = {"corpus": "corpus_lines", "scores": "score_lines", "pairs": "pair_lines"}
@@ -53,11 +54,6 @@ class LandingZone:
     def landings(self) -> DataFrame:
         return self.table(LANDINGS_TABLE)
 
-    def scans_narrowly(self, dataset: str) -> bool:
-        """True when the lines table of ``dataset`` is spread (and so already de-duplicated)."""
-        table = self.table(LINES_TABLES[dataset])
-        return ensure_parallelism(table, "file_id", "offset") is not table
-
     def lines(self, dataset: str) -> DataFrame:
         """The lines table of ``dataset``.
 
@@ -77,6 +73,12 @@ class LandingZone:
         # filters on it cannot be pushed below the spread into the narrow scan.
         return spread.dropDuplicates(["file_id", "offset"])
 
+    def distinct_lines(self, dataset: str) -> DataFrame:
+        """The lines table of ``dataset``, each ``(file_id, offset)`` once."""
+        table = self.table(LINES_TABLES[dataset])
+        spread = ensure_parallelism(table, "file_id", "offset")
+        return once_each(table, ["file_id", "offset"]) if spread is table else self.lines(dataset)
+
 
 def file_name(path: Column | str) -> Column:
     """Text after the last ``/`` of ``path``."""
@@ -141,23 +143,17 @@ def current_lines(zone: LandingZone, dataset: str, with_path: bool = False) -> D
 
     Columns: ``file_id, offset, line`` and, with ``with_path``, ``path`` first.
     """
-    files = current_files(zone.landings(), dataset).select("file_id", "path")
-    lines = zone.lines(dataset).select("file_id", "offset", "line")
-    if with_path:
-        return lines.join(bounded_broadcast(files), "file_id").select("path", "file_id", "offset", "line")
-    return lines.join(bounded_broadcast(files.select("file_id")), "file_id", "left_semi")
-
+    return _of_current_files(zone, dataset, zone.lines(dataset), with_path)
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop repeated ``(file_id, offset)`` rows, which are copies of one line.
 
-    Rows equal on ``(file_id, offset)`` are equal in full, so whole rows are
-    compared: the aggregate then only has grouping keys and runs as a hash
-    aggregate, and Catalyst removes it when its input is already distinct.
-    """
-    return lines.dropDuplicates()
+def folder_lines(zone: LandingZone, dataset: str, with_path: bool = True) -> DataFrame:
+    """What a line reader over the dataset folder returns, each line once: [path,] file_id, offset, line."""
+    return _of_current_files(zone, dataset, zone.distinct_lines(dataset), with_path)
 
 
-def folder_lines(zone: LandingZone, dataset: str) -> DataFrame:
-    """What a line reader over the dataset folder returns: path, file_id, offset, line."""
-    return distinct_lines(current_lines(zone, dataset, with_path=True))
+def _of_current_files(zone: LandingZone, dataset: str, lines: DataFrame, with_path: bool) -> DataFrame:
+    files = current_files(zone.landings(), dataset).select("file_id", "path")
+    lines = lines.select("file_id", "offset", "line")
+    if with_path:
+        return lines.join(bounded_broadcast(files), "file_id").select("path", "file_id", "offset", "line")
+    return lines.join(bounded_broadcast(files.select("file_id")), "file_id", "left_semi")

@@ -54,7 +54,7 @@ from pyspark.sql.types import (
 from lineforge.operators.ingest import parse_int_pairs, parse_label_numbers, rejected, valid
 from lineforge.operators.joins import bounded_broadcast
 from lineforge.operators.text import tokenize
-from lineforge.sources.landing import LandingZone, distinct_lines, is_hidden
+from lineforge.sources.landing import LandingZone, is_hidden
 from lineforge.streaming.store import TableStore, new_attempt
 
 LANDING_LOG_SCHEMA = StructType(
@@ -178,8 +178,8 @@ class _LandingJob:
         """
         ids = [r.file_id for r in file_ids.select("file_id").distinct().limit(FILTER_IDS + 1).collect()]
         if len(ids) <= FILTER_IDS:
-            return distinct_lines(lines.where(F.col("file_id").isin(ids)))
-        return distinct_lines(lines.join(bounded_broadcast(file_ids.select("file_id")), "file_id", "left_semi"))
+            return lines.where(F.col("file_id").isin(ids)).dropDuplicates()
+        return lines.join(bounded_broadcast(file_ids.select("file_id")), "file_id", "left_semi").dropDuplicates()
 
     def apply(self, lines: DataFrame, fresh: DataFrame, waiting: DataFrame, batch_id: int, attempt: str) -> None:
         raise NotImplementedError

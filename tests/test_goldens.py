@@ -207,7 +207,7 @@ def test_null_sink_values_are_rejected(spark, scratch):
 
 @pytest.mark.parametrize("max_repeated", [None, 0])
 def test_weighted_words_count_each_line_once(spark, max_repeated):
-    from lineforge.operators.text import weighted_words
+    from lineforge.operators.text import tokenize, weighted_lines
 
     rows = [
         (1, 0, "a b a"),
@@ -221,7 +221,7 @@ def test_weighted_words_count_each_line_once(spark, max_repeated):
         (3, 0, "d d"),
     ]
     lines = spark.createDataFrame(rows, "file_id long, offset long, line string")
-    weighted = weighted_words(lines, "line", ["file_id", "offset"], keep=["file_id"], max_repeated=max_repeated)
+    weighted = tokenize(weighted_lines(lines, ["file_id", "offset"], max_repeated=max_repeated), "line", keep=["file_id", "weight"])
     counts = weighted.groupBy("file_id", "word").sum("weight").collect()
     got = {(r[0], r[1]): r[2] for r in counts if r[2] != 0}
     assert got == {(1, "a"): 4, (1, "b"): 2, (2, "c"): 1, (3, "d"): 2}

@@ -170,7 +170,7 @@ repeated_lines = st.lists(
 @SETTINGS
 @given(rows=repeated_lines, bound=st.sampled_from([None, 0]))
 def test_weighted_words_equal_distinct_counts(spark, rows, bound):
-    from lineforge.operators.text import weighted_words
+    from lineforge.operators.text import tokenize, weighted_lines
 
     # Rows equal on (file_id, offset) must be copies, so the text is derived from the key.
     table = {}
@@ -178,7 +178,7 @@ def test_weighted_words_equal_distinct_counts(spark, rows, bound):
         table.setdefault((file_id, offset), text)
     data = [(f, o, table[(f, o)]) for f, o, _, copies in rows for _ in range(copies)]
     df = spark.createDataFrame(data, "file_id long, offset long, line string")
-    weighted = weighted_words(df, "line", ["file_id", "offset"], max_repeated=bound)
+    weighted = tokenize(weighted_lines(df, ["file_id", "offset"], max_repeated=bound), "line", keep=["weight"])
     got = {r[0]: r[1] for r in weighted.groupBy("word").sum("weight").collect() if r[1]}
     expected: dict[str, int] = {}
     for text in table.values():

@@ -12,7 +12,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from lineforge.plans import changes, grouping, ingest, word_relations
+from lineforge.operators import partitioning
+from lineforge.plans import changes, grouping, ingest, landing, word_relations, wordcount
 from tests.zone import write_zone
 
 
@@ -97,3 +98,14 @@ def test_averages(spark, root):
         label: (len(n), pytest.approx(float(Fraction(sum(n), len(n)))), pytest.approx(float(statistics.median(map(Fraction, n)))))
         for label, n in numbers.items()
     }
+
+
+@pytest.mark.parametrize(
+    "job",
+    [landing.folder_lines, landing.token_count_by_file, wordcount.tokenize_corpus, wordcount.word_count_by_file, ingest.derive_line_keys],
+)
+def test_tables_of_many_files_give_the_same_rows(spark, root, monkeypatch, job):
+    narrow = Counter(map(tuple, job(spark, root).collect()))
+    # As on a table with at least as many partitions as the cluster has cores.
+    monkeypatch.setattr(partitioning, "target_parallelism", lambda df: 1)
+    assert narrow and Counter(map(tuple, job(spark, root).collect())) == narrow
