@@ -46,6 +46,8 @@ ASIDE_WORDS = frozenset(
     "sponsored subscribe subscription tags toolbar widget contentinfo".split()
 )
 ARTICLE_TAGS = ("article", "main")
+#: Tags of headlines, which often link to their own page and are no menus for that.
+HEADLINES = ("h1", "h2")
 #: Streams that a task gathers before it hands them on.
 GATHERED = 5000
 
@@ -66,7 +68,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """Text blocks of a page: the sections around each, its text and the length of its links' text."""
     path: list[str] = []
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, headline, at = 0, False, False, 0
 
     def block() -> Iterator[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
@@ -79,7 +81,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     for m in TOKEN.finditer(page):
         if m.start() > at:
             parts.append(page[at : m.start()])
-            linked += in_link * (m.start() - at)
+            linked += (in_link and not headline) * (m.start() - at)
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
@@ -88,6 +90,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             in_link = tag == "a" and not m[2] or in_link and tag != "a"
             continue
         yield from block()
+        headline = tag in HEADLINES and not m[2]
         if tag in SECTIONS:
             if not m[2]:
                 path.append(_label(tag, m[4]))
@@ -157,8 +160,8 @@ def article_section(wrapper: list[str], slots: dict[str, list[int]]) -> str:
     if not text:
         return ""
     tagged = [p for p in text if p and p.split(" ")[-1].split(".")[0] in ARTICLE_TAGS and text[p] >= 0.3 * text[""]]
-    # Articles are tagged, or lie in the innermost section with nearly all running text.
-    near = tagged or [p for p in text if text[p] >= 0.9 * text[""]]
+    # Articles are tagged, or lie in the innermost section with all running text, so that no headline or introduction is left outside.
+    near = tagged or [p for p in text if text[p] == text[""]]
     return max(near, key=lambda p: (-p.count(" ") if tagged else p.count(" "), text[p], p))
 
 

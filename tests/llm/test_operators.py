@@ -197,6 +197,19 @@ def test_page_text(spark):
     assert got[90] == got[91] == ("", 0) and got[92][0].startswith("cut")
 
 
+def _page_texts(spark, pages: list[str]) -> list[str]:
+    """Main text of pages of one host."""
+    rows = [(i, f"http://h/{i}", page) for i, page in enumerate(pages)]
+    return [r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_page_text_keeps_headline_and_introduction(spark):
+    long = [" ".join(f"word{i}x{j}" for j in range(200)) for i in range(4)]
+    frame = "<ul><li><a href=/>Start</a></ul><div class=post><h1><a href=/{0}>Head {0}</a></h1>{1}<div class=entry><p>{2}</p></div></div>"
+    assert _page_texts(spark, [frame.format(i, f"<p>Intro {i}</p>", t) for i, t in enumerate(long)]) == [f"Head {i} Intro {i} {t}" for i, t in enumerate(long)]
+    assert _page_texts(spark, [frame.format(i, "", t) for i, t in enumerate(long)]) == [f"Head {i} {t}" for i, t in enumerate(long)]
+
+
 def test_toxicity_separates_held_out_texts(spark, no_docs):
     rng = random.Random(2)
     plain = lambda: [rng.choice(["river", "stone", "paper", "cloud", "green"]) for _ in range(80)]
