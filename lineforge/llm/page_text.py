@@ -12,8 +12,9 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -45,6 +46,15 @@ ASIDE_WORDS = frozenset(
     "pagination popup promo promoted recommended related replies reply search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription tags toolbar widget contentinfo".split()
 )
+#: Those of them that mark reader comments, which can be longer than the article.
+COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply".split())
+#: Words that say how a page is laid out (``no-sidebar``), not what a section holds.
+LAYOUT_WORDS = frozenset("has have hide hides no not with without".split())
+#: Words that may end the name of an aside (``related-posts``); others tell that it is something else (``related-work``).
+HOLDERS = frozenset(
+    "area articles bar block bottom box button buttons container count form icons inner items left links list message news outer overlay "
+    "panel post posts right section slot stories text top unit wrap wrapper".split()
+)
 ARTICLE_TAGS = ("article", "main")
 #: Tags of headlines, which often link to their own page and are no menus for that.
 HEADLINES = ("h1", "h2")
@@ -53,15 +63,36 @@ GATHERED = 5000
 
 
 def _label(tag: str, attributes: str) -> str:
-    words = [w for m in ATTRIBUTE.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w]
-    return ".".join([tag, *dict.fromkeys(words)])
+    names = (re.sub(r"[^a-z]+", "-", n).strip("-") for m in ATTRIBUTE.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split())
+    return ".".join([tag, *dict.fromkeys(n for n in names if n)])
+
+
+@lru_cache(100_000)
+def _aside_words(label: str) -> frozenset[str]:
+    """Words in a section's names that mark it as an aside."""
+    found: set[str] = set()
+    for name in label.split(".")[1:]:
+        words = name.split("-")
+        marks = ASIDE_WORDS.intersection(words)
+        if marks and LAYOUT_WORDS.isdisjoint(words) and (words[-1] in ASIDE_WORDS or words[-1] in HOLDERS):
+            found |= marks
+    return frozenset(found)
 
 
-def _is_aside(label: str, within: list[str]) -> bool:
-    tag, *words = label.split(".")
-    if tag == "header":
-        return not any(x.split(".")[0] in ARTICLE_TAGS for x in within)
-    return tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words)
+def _by_name(label: str) -> bool:
+    """Whether only its names can make a section an aside."""
+    return label.split(".")[0] not in (*ARTICLE_TAGS, "header", *ASIDE_TAGS)
+
+
+def _is_aside(path: Sequence[str], held: Container[str] = ()) -> bool:
+    """Whether a section or one around it is an aside; those in ``held`` are none, whatever their names."""
+    for i, label in enumerate(path):
+        tag = label.split(".")[0]
+        if tag in ASIDE_TAGS or tag == "header" and not any(x.split(".")[0] in ARTICLE_TAGS for x in path[:i]):
+            return True
+        if _by_name(label) and _aside_words(label) and " ".join(path[: i + 1]) not in held:
+            return True
+    return False
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
@@ -147,16 +178,32 @@ def _merge(rows: pd.DataFrame) -> tuple[list[str], dict[str, list[int]]]:
     return wrapper or [], slots
 
 
-def article_section(wrapper: list[str], slots: dict[str, list[int]]) -> str:
-    """The section, as a path of labels, whose slots hold a host's articles; empty for the whole page."""
+def _running_text(slots: dict[str, list[int]], held: Container[str] | None = None) -> dict[str, int]:
+    """Characters of running text in each section, those within included; asides by name count if ``held`` is None."""
     text: dict[str, int] = {}
-    for item in dict.fromkeys(x.rstrip("+?") for x in wrapper):
-        path = item.split(" ") if item else []
-        size, linked = slots.get(item, (0, 0))
-        if 2 * linked > size or any(_is_aside(x, path[:i]) for i, x in enumerate(path)):
+    for slot, (size, linked) in slots.items():
+        path = slot.split(" ") if slot else []
+        if 2 * linked > size or _is_aside([x.split(".")[0] for x in path] if held is None else path, held or ()):
             continue
         for n in range(len(path) + 1):
             text[" ".join(path[:n])] = text.get(" ".join(path[:n]), 0) + size
+    return text
+
+
+def held_sections(slots: dict[str, list[int]]) -> set[str]:
+    """Sections named like asides that hold most of a host's running text; for reader comments, nearly all."""
+    text = _running_text(slots)
+    held = set()
+    for path, size in text.items():
+        if path and _by_name(label := path.split(" ")[-1]) and (words := _aside_words(label)):
+            if size > (0.5 if COMMENT_WORDS.isdisjoint(words) else 0.9) * text[""]:
+                held.add(path)
+    return held
+
+
+def article_section(slots: dict[str, list[int]], held: Container[str]) -> str:
+    """The section, as a path of labels, whose slots hold a host's articles; empty for the whole page."""
+    text = _running_text(slots, held)
     if not text:
         return ""
     tagged = [p for p in text if p and p.split(" ")[-1].split(".")[0] in ARTICLE_TAGS and text[p] >= 0.3 * text[""]]
@@ -166,7 +213,7 @@ def article_section(wrapper: list[str], slots: dict[str, list[int]]) -> str:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A wrapper for every host of ``pages`` (``host``, ``html``): ``host``, ``wrapper``, ``section``.
+    """A wrapper for every host of ``pages`` (``host``, ``html``): ``host``, ``wrapper``, ``section``, ``held``.
 
     Equal streams are gathered within tasks. A host's streams are aligned in
     sixteen groups first, whose wrappers are then aligned with each other.
@@ -197,17 +244,18 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def located(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         wrapper, slots = _merge(rows)
-        return pd.DataFrame({"host": [key[0]], "wrapper": [" ; ".join(wrapper)], "section": [article_section(wrapper, slots)]})
+        held = held_sections(slots)
+        return pd.DataFrame({"host": [key[0]], "wrapper": [" ; ".join(wrapper)], "section": [article_section(slots, held)], "held": [sorted(held)]})
 
     schema = "host string, wrapper string, slots string"
     grouped = pages.select("host", "html").mapInArrow(streams, schema).groupBy("host", (F.crc32("wrapper") % 16).alias("part"))
-    return grouped.applyInPandas(aligned, schema).groupBy("host").applyInPandas(located, "host string, wrapper string, section string")
+    return grouped.applyInPandas(aligned, schema).groupBy("host").applyInPandas(located, "host string, wrapper string, section string, held array<string>")
 
 
-def main_text(page: str, section: str) -> str:
+def main_text(page: str, section: str, held: Container[str] = ()) -> str:
     """Text of a page's blocks within ``section``, or of the whole page where it has no such section."""
     wanted = tuple(section.split(" ")) if section else ()
-    kept = [(path, text) for path, text, _ in blocks(page) if not any(_is_aside(x, path[:i]) for i, x in enumerate(path))]
+    kept = [(path, text) for path, text, _ in blocks(page) if not _is_aside(path, held)]
     inside = [text for path, text in kept if path[: len(wanted)] == wanted]
     if not inside:
         tagged = [text for path, text in kept if any(x.split(".")[0] in ARTICLE_TAGS for x in path)]
@@ -225,17 +273,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select("page_id", "url", "html", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"))
     rows = ensure_parallelism(rows, "page_id", "url")
-    sections = materialize(infer_wrappers(rows), "wrappers").select("host", "section")
+    sections = materialize(infer_wrappers(rows), "wrappers").select("host", "section", "held")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(p.as_py() or "", s.as_py() or "") for p, s in zip(batch.column("html"), batch.column("section"), strict=True)]
+            columns = (batch.column(c) for c in ("html", "section", "held"))
+            texts = [main_text(p.as_py() or "", s.as_py() or "", h.as_py() or ()) for p, s, h in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    joined = rows.join(sections, "host", "left").select("page_id", "url", "html", "section")
+    joined = rows.join(sections, "host", "left").select("page_id", "url", "html", "section", "held")
     return joined.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 

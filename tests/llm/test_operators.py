@@ -210,6 +210,19 @@ def test_page_text_keeps_headline_and_introduction(spark):
     assert _page_texts(spark, [frame.format(i, "", t) for i, t in enumerate(long)]) == [f"Head {i} {t}" for i, t in enumerate(long)]
 
 
+def test_page_text_keeps_articles_named_like_asides(spark):
+    frames = [
+        "<article class='post has-comments'><p>Long text {0}</p></article>",
+        "<main class='search'><div class='content no-sidebar'><p>Long text {0}</p></div></main>",
+        "<div class=top>Top {0}</div><div class=widget><p>Long text {0} and more of it</p></div><div class=widget-area>Side</div>",
+        "<div class=body><p>Long text {0}</p><section id=related-work><p>Earlier {0}</p></section><div class=related-posts>More</div></div>",
+    ]
+    pages = [(10 * k + i, f"http://h{k}/{i}", frame.format(i)) for k, frame in enumerate(frames) for i in range(2)]
+    got = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    wants = ["Long text {0}", "Long text {0}", "Top {0} Long text {0} and more of it", "Long text {0} Earlier {0}"]
+    assert got == {10 * k + i: want.format(i) for k, want in enumerate(wants) for i in range(2)}
+
+
 def test_toxicity_separates_held_out_texts(spark, no_docs):
     rng = random.Random(2)
     plain = lambda: [rng.choice(["river", "stone", "paper", "cloud", "green"]) for _ in range(80)]
