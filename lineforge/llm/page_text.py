@@ -1,20 +1,19 @@
-"""Main text of web pages, located with wrappers inferred for each host.
+"""Main text of web pages, located with a wrapper inferred for each host.
 
-A page becomes a stream of section tags and text slots. Streams of one host are
-aligned one after another into a wrapper, a regular expression without unions:
-where they differ, the difference becomes a repeated group or an optional one.
-The wrapper's text slots carry how much text and how much link text the host's
-pages hold there; they tell which section holds the article.
+A page is a stream of text slots, each named by the sections around it. A host's
+wrapper tells which section holds the articles, by how much text and how much
+link text the slots hold on all of its pages, and which texts are literals: those
+that a slot repeats from page to page, such as notices and adverts. What a page
+has in the article section besides literals is its main text.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections.abc import Container, Iterator, Sequence
-from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -58,8 +57,10 @@ HOLDERS = frozenset(
 ARTICLE_TAGS = ("article", "main")
 #: Tags of headlines, which often link to their own page and are no menus for that.
 HEADLINES = ("h1", "h2")
-#: Streams that a task gathers before it hands them on.
-GATHERED = 5000
+#: Slots and texts that a task gathers before it hands them on.
+GATHERED = 100_000
+#: Share of a slot's pages, and least number of them, that have a text which is a literal of the wrapper.
+CONSTANT, LEAST_PAGES = 0.9, 3
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -132,50 +133,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from block()
 
 
-def _folded(items: list[str]) -> list[str]:
-    """Mark groups that follow themselves as repeated: ``a b a b`` becomes ``(a b)+``."""
-    out: list[str] = []
-    for item in items:
-        out.append(item)
-        for n in (1, 2, 3):
-            if len(out) >= 2 * n and [x.rstrip("+") for x in out[-n:]] == [x.rstrip("+") for x in out[-2 * n : -n]]:
-                del out[-n:]
-                out[-n:] = [x.rstrip("+") + "+" for x in out[-n:]]
-                break
-    return out
-
-
-def align(wrapper: list[str], other: list[str]) -> list[str]:
-    """The wrapper that fits what either argument fits.
-
-    Items are sections or slots; ``+`` marks repeated ones and ``?`` those that
-    some pages lack.
-    """
-    plain = lambda x: x.rstrip("+?")
-    marks = lambda *x: ("+" if any("+" in i for i in x) else "") + ("?" if any("?" in i for i in x) else "")
-    merged: list[str] = []
-    for kind, a, b, c, d in SequenceMatcher(None, [*map(plain, wrapper)], [*map(plain, other)], False).get_opcodes():
-        if kind == "equal":
-            merged += [plain(x) + marks(x, y) for x, y in zip(wrapper[a:b], other[c:d], strict=True)]
-            continue
-        for gap in (wrapper[a:b], other[c:d]):
-            if gap and [*map(plain, gap)] == [*map(plain, merged[-len(gap) :])]:
-                merged[-len(gap) :] = [plain(x) + marks(x, "+") for x in merged[-len(gap) :]]
-            else:
-                merged += [plain(x) + marks(x, "?") for x in gap]
-    return merged
-
-
-def _merge(rows: pd.DataFrame) -> tuple[list[str], dict[str, list[int]]]:
-    """One wrapper and the summed slot sizes of many."""
-    wrapper, slots = None, {}
-    for stream, sizes in sorted(zip(rows["wrapper"], rows["slots"], strict=True), key=lambda x: (len(x[0]), x[0])):
-        stream = json.loads(stream)
-        wrapper = stream if wrapper is None else align(wrapper, stream)
-        for slot, size in json.loads(sizes).items():
-            have = slots.setdefault(slot, [0, 0])
-            slots[slot] = [have[0] + size[0], have[1] + size[1]]
-    return wrapper or [], slots
+def _text_id(path: Sequence[str], text: str) -> int:
+    """One number for a text in its slot."""
+    return int.from_bytes(blake2b("\n".join([*path, text]).encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def _running_text(slots: dict[str, list[int]], held: Container[str] | None = None) -> dict[str, int]:
@@ -212,79 +172,113 @@ def article_section(slots: dict[str, list[int]], held: Container[str]) -> str:
     return max(near, key=lambda p: (-p.count(" ") if tagged else p.count(" "), text[p], p))
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A wrapper for every host of ``pages`` (``host``, ``html``): ``host``, ``wrapper``, ``section``, ``held``.
+def wrapper_of(slots: dict[str, list[int]], repeated: list[tuple[str, int, int]]) -> tuple[str, list[str], list[int]]:
+    """A host's article section, the sections that are no asides in spite of their names, and its literals.
 
-    Equal streams are gathered within tasks. A host's streams are aligned in
-    sixteen groups first, whose wrappers are then aligned with each other.
+    ``repeated`` has the slot, text id and size of texts found on nearly all
+    pages. If they make up most of the articles, the pages are versions of one
+    another, and the texts are no literals.
     """
+    held = held_sections(slots)
+    section = article_section(slots, held)
+    inside = lambda slot: not section or slot == section or slot.startswith(section + " ")
+    literals = [(slot, text, size) for slot, text, size in repeated if inside(slot) and not _is_aside(slot.split(" ") if slot else [], held)]
+    whole = sum(size for slot, (size, _) in slots.items() if inside(slot) and not _is_aside(slot.split(" ") if slot else [], held))
+    if 2 * sum(size for _, _, size in literals) > whole:
+        literals = []
+    for slot, _, size in literals:
+        slots[slot] = [slots[slot][0] - size, min(slots[slot][1], slots[slot][0] - size)]
+    if literals:
+        # Without the literals, the articles may lie in a smaller section.
+        section = article_section({slot: size for slot, size in slots.items() if size[0]}, held)
+    return section, sorted(held), sorted({text for _, text, _ in literals})
 
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, str], dict[str, list[int]]] = {}
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """A wrapper for every host of ``pages`` (``host``, ``html``): ``host``, ``section``, ``held``, ``literals``."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Slots (null ``text``) and their texts: pages that have them, sizes, and the first and last page by hash."""
+        seen: dict[tuple[str, str, int | None], list[int]] = {}
 
         def handed_on() -> pa.RecordBatch:
-            rows = [(host, stream, json.dumps(slots)) for (host, stream), slots in found.items()]
-            found.clear()
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(3)], ["host", "wrapper", "slots"])
+            columns = [*zip(*((*key, *values) for key, values in seen.items()), strict=True)] or [()] * 8
+            seen.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 2 + [pa.int64()] * 6, strict=True)], names)
 
         for batch in batches:
-            for host, page in zip(batch.column("host"), batch.column("html"), strict=True):
-                seen = [(" ".join(path), len(text), linked) for path, text, linked in blocks(page.as_py() or "")]
-                slots = found.setdefault((host.as_py(), json.dumps(_folded([s for s, _, _ in seen]))), {})
-                for slot, size, linked in seen:
-                    have = slots.get(slot, (0, 0))
-                    slots[slot] = [have[0] + size, have[1] + linked]
-                if len(found) >= GATHERED:
+            for host, page, page_id in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "page")), strict=True):
+                on_page: dict[tuple[str, int | None], list[int]] = {}
+                for path, text, linked in blocks(page or ""):
+                    for text_id in (None, _text_id(path, text)):
+                        have = on_page.setdefault((" ".join(path), text_id), [0, 0])
+                        have[0] += len(text)
+                        have[1] += linked
+                for (slot, text_id), (size, linked) in on_page.items():
+                    have = seen.setdefault((host, slot, text_id), [0, 0, 0, page_id, page_id])
+                    have[:] = have[0] + 1, have[1] + size, have[2] + linked, min(have[3], page_id), max(have[4], page_id)
+                if len(seen) >= GATHERED:
                     yield handed_on()
         yield handed_on()
 
-    def aligned(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper, slots = _merge(rows)
-        return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps(wrapper)], "slots": [json.dumps(slots)]})
-
-    def located(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper, slots = _merge(rows)
-        held = held_sections(slots)
-        return pd.DataFrame({"host": [key[0]], "wrapper": [" ; ".join(wrapper)], "section": [article_section(slots, held)], "held": [sorted(held)]})
-
-    schema = "host string, wrapper string, slots string"
-    grouped = pages.select("host", "html").mapInArrow(streams, schema).groupBy("host", (F.crc32("wrapper") % 16).alias("part"))
-    return grouped.applyInPandas(aligned, schema).groupBy("host").applyInPandas(located, "host string, wrapper string, section string, held array<string>")
-
-
-def main_text(page: str, section: str, held: Container[str] = ()) -> str:
-    """Text of a page's blocks within ``section``, or of the whole page where it has no such section."""
+    def inferred(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        slots, repeated = {}, []
+        for slot, text, size, linked in zip(rows["slot"], rows["text"], rows["size"], rows["linked"], strict=True):
+            if pd.notna(text):
+                repeated.append((slot, int(text), int(size)))
+            else:
+                slots[slot] = [int(size), int(linked)]
+        section, held, literals = wrapper_of(slots, repeated)
+        return pd.DataFrame({"host": [key[0]], "section": [section], "held": [held], "literals": [literals]})
+
+    names = ["host", "slot", "text", "pages", "size", "linked", "first", "last"]
+    rows = pages.select("host", "html", F.xxhash64("html").alias("page")).mapInArrow(found, "host string, slot string, text long, pages long, size long, linked long, first long, last long")
+    sums = [F.sum(c).alias(c) for c in ("pages", "size", "linked")]
+    counted = rows.groupBy("host", "slot", "text").agg(*sums, F.min("first").alias("first"), F.max("last").alias("last"))
+    # Copies of one page repeat nothing.
+    counted = materialize(counted.where(F.col("text").isNull() | (F.col("first") != F.col("last")) & (F.col("pages") >= LEAST_PAGES)), "page-slots")
+    slots = counted.where("text is null")
+    shares = counted.where("text is not null").join(slots.select("host", "slot", F.col("pages").alias("all_pages")), ["host", "slot"])
+    repeated = shares.where(F.col("pages") >= CONSTANT * F.col("all_pages"))
+    # Text ids are passed as strings, since pandas would round numbers in a column with nulls.
+    columns = ["host", "slot", F.col("text").cast("string").alias("text"), "size", "linked"]
+    return slots.select(columns).unionByName(repeated.select(columns)).groupBy("host").applyInPandas(
+        inferred, "host string, section string, held array<string>, literals array<long>"
+    )
+
+
+def main_text(page: str, section: str, held: Container[str] = (), literals: Container[int] = ()) -> str:
+    """Text of a page's blocks within ``section``, or of the whole page where it has no such section, without ``literals``."""
     wanted = tuple(section.split(" ")) if section else ()
     kept = [(path, text) for path, text, _ in blocks(page) if not _is_aside(path, held)]
-    inside = [text for path, text in kept if path[: len(wanted)] == wanted]
+    inside = [x for x in kept if x[0][: len(wanted)] == wanted]
     if not inside:
-        tagged = [text for path, text in kept if any(x.split(".")[0] in ARTICLE_TAGS for x in path)]
-        inside = tagged or [text for _, text in kept]
-    return " ".join(inside)
+        inside = [x for x in kept if any(label.split(".")[0] in ARTICLE_TAGS for label in x[0])] or kept
+    return " ".join(text for path, text in inside if not literals or _text_id(path, text) not in literals)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of ``pages`` (``page_id``, ``url``, ``html``).
 
     Leaves out menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts, styles and reader comments. Returns ``page_id``, ``url``, ``text``
+    scripts, styles, reader comments and texts that a host repeats from page to page. Returns ``page_id``, ``url``, ``text``
     (empty for a null page or one without text) and ``n_chars``. Pages without
     a host share one wrapper.
     """
     rows = pages.select("page_id", "url", "html", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"))
     rows = ensure_parallelism(rows, "page_id", "url")
-    sections = materialize(infer_wrappers(rows), "wrappers").select("host", "section", "held")
+    sections = materialize(infer_wrappers(rows), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch.column(c) for c in ("html", "section", "held"))
-            texts = [main_text(p.as_py() or "", s.as_py() or "", h.as_py() or ()) for p, s, h in zip(*columns, strict=True)]
+            columns = (batch.column(c) for c in ("html", "section", "held", "literals"))
+            texts = [main_text(p.as_py() or "", s.as_py() or "", h.as_py() or (), set(t.as_py() or ())) for p, s, h, t in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    joined = rows.join(sections, "host", "left").select("page_id", "url", "html", "section", "held")
+    joined = rows.join(sections, "host", "left").select("page_id", "url", "html", "section", "held", "literals")
     return joined.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 

@@ -223,6 +223,14 @@ def test_page_text_keeps_articles_named_like_asides(spark):
     assert got == {10 * k + i: want.format(i) for k, want in enumerate(wants) for i in range(2)}
 
 
+def test_page_text_leaves_out_texts_repeated_on_every_page(spark):
+    texts = [" ".join(f"word{i}x{j}" for j in range(30)) for i in range(5)]
+    frame = "<article><h1>Head {0}</h1><p>Read our new magazine</p><p>{1}</p><div class=x>Buy one, get two</div></article>"
+    assert _page_texts(spark, [frame.format(i, t) for i, t in enumerate(texts)]) == [f"Head {i} {t}" for i, t in enumerate(texts)]
+    # Copies and versions of one page keep their text.
+    assert _page_texts(spark, [frame.format(0, texts[0])] * 3 + [frame.format(1, texts[0])]) == [f"Head {i} Read our new magazine {texts[0]} Buy one, get two" for i in (0, 0, 0, 1)]
+
+
 def test_toxicity_separates_held_out_texts(spark, no_docs):
     rng = random.Random(2)
     plain = lambda: [rng.choice(["river", "stone", "paper", "cloud", "green"]) for _ in range(80)]
