@@ -33,10 +33,10 @@ def _hashes(text: Column) -> Column:
 def fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
     """Add the fingerprint of column ``text`` as column ``into``.
 
-    Texts without words have an empty fingerprint; a text of fewer than ``K``
-    words is one anchor.
+    Texts without words have an empty fingerprint; a text with words but no
+    anchor, which has at most ``K + 2`` of them, is one anchor as a whole.
     """
-    words, pairs, anchors = f"{into}_w", f"{into}_p", f"{into}_a"
+    words, pairs, at, anchors = f"{into}_w", f"{into}_p", f"{into}_at", f"{into}_a"
     n = F.size(words)
     first, last = F.lit(1), n - (K - 1)
 
@@ -50,16 +50,16 @@ def fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
     df = df.withColumn(
         pairs, F.zip_with(words, F.slice(words, 2, F.greatest(n, F.lit(1))), lambda a, b: F.xxhash64(a, b))
     )
-    picked = F.transform(F.filter(F.sequence(first, last), edge), run)
+    df = df.withColumn(at, F.when(n < K, F.array().cast("array<int>")).otherwise(F.filter(F.sequence(first, last), edge)))
     df = df.withColumn(
         anchors,
         F.when(n == 0, F.array().cast("array<bigint>"))
-        .when(n < K, F.array(F.xxhash64(words)))
-        .otherwise(picked),
+        .when(F.size(at) == 0, F.array(F.xxhash64(words)))
+        .otherwise(F.transform(at, run)),
     )
     short = F.transform(anchors, lambda a: F.substring(F.lpad(F.hex(a), 16, "0"), 1, 8))
     smallest = F.slice(F.array_sort(F.array_distinct(short)), 1, KEPT)
-    return df.withColumn(into, F.array_join(smallest, "")).drop(words, pairs, anchors)
+    return df.withColumn(into, F.array_join(smallest, "")).drop(words, pairs, at, anchors)
 
 
 def _anchors(print_: Column) -> Column:

@@ -157,6 +157,12 @@ def test_fingerprints(docs, rows, no_docs):
     assert all(0 <= r[c] <= 1 for r in got for c in ("near_edited", "near_next"))
 
 
+def test_short_texts_have_their_own_fingerprints(spark):
+    texts = [(" ".join(f"word{i}x{j}" for j in range(6 + i % 3)),) for i in range(120)]
+    got = [r[0] for r in fingerprints.fingerprint(spark.createDataFrame(texts, "text string"), "text", "print").select("print").collect()]
+    assert "" not in got and len(set(got)) == len(texts)
+
+
 def test_top_k_equals_sorted_scores(spark):
     rng = np.random.default_rng(1)
     data = [(i, rng.integers(-40, 40, 8).tolist()) for i in range(300)]
