@@ -3,8 +3,9 @@
 A run of ``K`` words is kept as an anchor when the smallest of its inner word
 pairs (by hash) is the first or the last one. Whether a run is kept depends on
 its own words alone, so an edit changes only the anchors that it touches. The
-fingerprint lists the smallest ``KEPT`` anchor hashes; the share of common
-hashes among the smallest of two fingerprints estimates how alike the texts are.
+fingerprint lists all anchors in the order of the text, each with its distance
+from the one before; the share of anchors that two texts have in common tells
+how alike they are.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql.window import Window
 
 #: Words in an anchor; its inner substrings are pairs of words.
 K = 6
-#: Anchor hashes in a fingerprint, eight hexadecimal digits each.
-KEPT = 64
+#: An anchor in a fingerprint: words since the anchor before (or the start), ``K - 2`` at most, and eight hexadecimal digits of its hash.
+ANCHOR = "[1-9]([0-9A-F]{8})"
 #: Documents that one bucket of the id order holds on average.
 BUCKET_DOCS = 1000
 MAX_BUCKETS = 16384
@@ -57,20 +58,20 @@ def fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
         .when(F.size(at) == 0, F.array(F.xxhash64(words)))
         .otherwise(F.transform(at, run)),
     )
-    short = F.transform(anchors, lambda a: F.substring(F.lpad(F.hex(a), 16, "0"), 1, 8))
-    smallest = F.slice(F.array_sort(F.array_distinct(short)), 1, KEPT)
-    return df.withColumn(into, F.array_join(smallest, "")).drop(words, pairs, at, anchors)
+    # A whole text is an anchor at its first word.
+    step = lambda i: F.coalesce(F.get(at, i) - F.coalesce(F.get(at, i - 1), F.lit(0)), F.lit(1)).cast("string")
+    listed = F.transform(anchors, lambda a, i: F.concat(step(i), F.substring(F.lpad(F.hex(a), 16, "0"), 1, 8)))
+    return df.withColumn(into, F.array_join(listed, "")).drop(words, pairs, at, anchors)
 
 
 def _anchors(print_: Column) -> Column:
-    return F.regexp_extract_all(print_, F.lit("[0-9A-F]{8}"), F.lit(0))
+    return F.regexp_extract_all(print_, F.lit(ANCHOR), F.lit(1))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common anchors among the smallest anchors of both, 0 to 1; two empty fingerprints are alike."""
-    smallest = F.slice(F.array_sort(F.array_union(_anchors(a), _anchors(b))), 1, KEPT)
-    common = F.size(F.array_intersect(F.array_intersect(smallest, _anchors(a)), _anchors(b)))
-    return F.when(a == b, F.lit(1.0)).when((a == "") | (b == ""), F.lit(0.0)).otherwise(common / F.size(smallest))
+    """Share of common anchors in all distinct anchors of both, 0 to 1; two empty fingerprints are alike."""
+    common = F.size(F.array_intersect(_anchors(a), _anchors(b)))
+    return F.when(a == b, F.lit(1.0)).when((a == "") | (b == ""), F.lit(0.0)).otherwise(common / F.size(F.array_union(_anchors(a), _anchors(b))))
 
 
 def _bucket(key: Column, bounds: list[int]) -> Column:
@@ -126,7 +127,9 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     (``near_next``). An empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(fingerprint(in_ring(texts, "doc_id"), "text", "fingerprint"), ["text", "fingerprint"])
+    # Dealt before the fingerprints are made, so that these are not shuffled.
+    ring = in_ring(texts, "doc_id").repartition("_bucket")
+    pairs = with_next(fingerprint(ring, "text", "fingerprint"), ["text", "fingerprint"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next_text"), F.lit(1), half))
     marked = fingerprint(pairs.withColumn("edited", edited), "edited", "edited_fingerprint")

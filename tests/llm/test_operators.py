@@ -163,6 +163,27 @@ def test_short_texts_have_their_own_fingerprints(spark):
     assert "" not in got and len(set(got)) == len(texts)
 
 
+def test_fingerprints_of_long_texts_keep_every_anchor_and_its_position(spark):
+    words = [[f"word{i}x{j}" for j in range(20000)] for i in range(2)]
+    words[1][7000:7300] = words[0][100:400]
+    words.append([*words[0][:9000], "edited", *words[0][9001:]])
+    rows = [(" ".join(words[0]), " ".join(other)) for other in words[1:]]
+    df = fingerprints.fingerprint(fingerprints.fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "print_a"), "b", "print_b")
+    shared, edited = df.select("print_a", "print_b", fingerprints.likeness(F.col("print_a"), F.col("print_b")).alias("near")).collect()
+    assert 0 < shared["near"] < 0.02 and 0.99 < edited["near"] < 1
+
+    def positions(print_: str) -> dict[str, int]:
+        at, found = 0, {}
+        for i in range(0, len(print_), 9):
+            at += int(print_[i])
+            found[print_[i + 1 : i + 9]] = at
+        return found
+
+    a, b = positions(shared["print_a"]), positions(shared["print_b"])
+    common = [x for x in a if x in b]
+    assert len(common) > 80 and sum(b[x] - a[x] == 6900 for x in common) >= len(common) - 1
+
+
 def test_top_k_equals_sorted_scores(spark):
     rng = np.random.default_rng(1)
     data = [(i, rng.integers(-40, 40, 8).tolist()) for i in range(300)]
