@@ -27,9 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates; of repeated rows, one."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    chosen = docs.select(COLUMNS).join(materialize(kept, "kept-ids").withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")))
-    return chosen.drop("kept_id").dropDuplicates(["doc_id"])
+    # Ids can be missing or shared by different texts, so a hash of all columns tells the rows apart.
+    rows = docs.select(*COLUMNS, F.xxhash64(*COLUMNS, *[F.col(c).isNull() for c in COLUMNS]).alias("row"))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = groups.distinct().join(rows.select("row", "doc_id").distinct(), "row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(materialize(kept.select("first.row"), "kept-rows"), "row").dropDuplicates(["row"]).select(COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

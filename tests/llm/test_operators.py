@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lineforge.llm import fingerprints, mixing, near_duplicates, packing, page_text, repeats, top_k, toxicity, url_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -84,6 +85,16 @@ def test_near_duplicates_equal_all_pairs(docs, rows, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_missing_and_shared_ids_lose_no_text(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    kept = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("d")), (2, text("e")), (None, None), (3, "")]
+    dropped = [(None, text("a")), (4, text("e") + " more"), (None, text("c")), (1, text("c")), (3, "")]
+    rows = [(i, t, "en", "web", len(t or "")) for i, t in kept + dropped]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.keep_one_of_each(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(kept, key=str)
+
+
 @pytest.mark.parametrize("frequent", [5000, 3])
 def test_repeats_equal_counted_windows(docs, rows, no_docs, monkeypatch, frequent):
     monkeypatch.setattr(repeats, "FREQUENT", frequent)
