@@ -32,9 +32,11 @@ INSIDE = 80
 #: Phrases returned for each language.
 FIRST = 2000
 #: Bytes of text for each hash partition, bytes looked at together, and phrases that a task sums up at once.
-PARTITION_BYTES, SLICE_BYTES, TOGETHER = 1 << 26, 1 << 21, 1 << 23
+PARTITION_BYTES, SLICE_BYTES, TOGETHER = 1 << 24, 1 << 19, 1 << 21
+#: Partitions at most, so that a summary still holds many phrases of each; beyond, a partition gets more counters.
+MOST_PARTITIONS = 1 << 15
 #: Bits of the filter that brings the first pass's result to the second: for each partition, and at most.
-PARTITION_BITS, FILTER_BITS = 1 << 23, 1 << 29
+PARTITION_BITS, FILTER_BITS = 1 << 21, 1 << 29
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
@@ -85,27 +87,31 @@ def _lang_hashes(names: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(names, object), categorize=False)
 
 
-def _partition(hashes: np.ndarray, partitions: int) -> np.ndarray:
-    return (hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
+def _partition(hashes: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash's partition (its first bits, as ``partitions`` is a power of two) and the 32 bits behind them."""
+    first = partitions.bit_length() - 1
+    part = (hashes >> np.uint64(32)).astype(np.int64) >> (32 - first)
+    return part, (hashes >> np.uint64(32 - first)).astype(np.uint32)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, first the lowest byte of all, then the next: small ones leave zeros that compress away."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(content: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _summaries(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sorted keys of the phrases read, by partition, as steps from one to the next; a repeated key is a step of zero."""
+
     def summed(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        hashes = np.sort(np.concatenate(waiting))
-        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        counts = np.diff(first, append=len(hashes)).astype(np.uint32)
-        hashes = hashes[first]
-        part = _partition(hashes, partitions).astype(np.int64)
+        part, keys = _partition(np.sort(np.concatenate(waiting)), partitions)
         cut = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        keys = hashes.astype(np.uint32)
         ranges = list(zip(cut.tolist(), [*cut[1:].tolist(), len(part)], strict=True))
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(part[cut]), pa.array([int(counts[a:b].sum(dtype=np.int64)) for a, b in ranges], pa.int64()),
-                pa.array([keys[a:b].tobytes() for a, b in ranges], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in ranges], pa.binary()),
-            ],
-            ["part", "mass", "keys", "counts"],
-        )
+        steps = [_packed(np.diff(keys[a:b], prepend=np.uint32(0))) for a, b in ranges]
+        return pa.RecordBatch.from_arrays([pa.array(part[cut]), pa.array([b - a for a, b in ranges], pa.int64()), pa.array(steps, pa.binary())], ["part", "mass", "steps"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -165,12 +171,14 @@ def _frequent(bits: int, least: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, counters = None, None
         for batch in batches:
-            for part, total, keys, counts in zip(*(batch.column(c) for c in ("part", "total", "keys", "counts")), strict=True):
+            for part, total, steps in zip(*(batch.column(c) for c in ("part", "total", "steps")), strict=True):
                 if part != current:
                     if counters:
                         yield found(current.as_py(), counters)
                     current, counters = part, Counters(total.as_py() // least + 1)
-                counters.add(np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.uint32))
+                keys = np.cumsum(_unpacked(steps.as_buffer()), dtype=np.uint32)
+                first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+                counters.add(keys[first], np.diff(first, append=len(keys)))
         if counters:
             yield found(current.as_py(), counters)
 
@@ -193,7 +201,8 @@ def _counts(partitions: int, bits: int, marks) -> Callable[[Iterator[pa.RecordBa
                 number = np.full(len(part.words), -1)
                 hashed = Slice(part.vocabulary, part.words, _lang_hashes(names)[part.langs], part.pieces)
                 for n, at, hashes in hashed.hashes():
-                    bit = _partition(hashes, partitions).astype(np.int64) * bits + (hashes.astype(np.uint32) % np.uint32(bits))
+                    place, keys = _partition(hashes, partitions)
+                    bit = place * bits + keys % np.uint32(bits)
                     at = at[filled[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 > 0]
                     before = part.langs[at] if n == 1 else number[at]
                     at, before = at[before >= 0], before[before >= 0]
@@ -223,12 +232,13 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     spark = docs.sparkSession
     texts = ensure_parallelism(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = size // PARTITION_BYTES + 1
+    partitions = min(1 << (size // PARTITION_BYTES).bit_length(), MOST_PARTITIONS)
     bits = max(8, min(PARTITION_BITS, FILTER_BITS // partitions) // 8 * 8)
-    summaries = materialize(texts.mapInArrow(_summaries(partitions), "part long, mass long, keys binary, counts binary"), "phrase-summaries")
+    summaries = materialize(texts.mapInArrow(_summaries(partitions), "part long, mass long, steps binary"), "phrase-summaries")
     totals = summaries.groupBy("part").agg(F.sum("mass").alias("total"))
-    dealt = join_bounded(summaries, totals, "part").repartition("part").sortWithinPartitions("part")
-    filters = dealt.select("part", "total", "keys", "counts").mapInArrow(_frequent(bits, least), "part long, bits binary")
+    # More tasks than partitions, so that hardly any task gets several and their summaries fit in its batches.
+    dealt = join_bounded(summaries, totals, "part").repartition(2 * partitions, "part").sortWithinPartitions("part")
+    filters = dealt.select("part", "total", "steps").mapInArrow(_frequent(bits, least), "part long, bits binary")
     # At most FILTER_BITS in all, however many phrases there are; a fuller filter only lets more of them be counted.
     marks = bytearray(partitions * bits // 8)
     for row in filters.toLocalIterator():
