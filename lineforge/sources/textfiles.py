@@ -23,6 +23,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``byte_offset`` and ``line`` for every line of the files that ``path`` names.
+
+    Offsets count the uncompressed bytes before a line, line ends (LF, CR or CRLF)
+    and a byte order mark included; the mark itself is not part of the first line.
+    Hadoop's line reader supplies them, so large plain files are still read in
+    splits. Every line passes through Python: use :func:`read_lines` where the
+    place of a line doesn't matter.
+    """
+    sc, hadoop = spark.sparkContext, spark.sparkContext._jvm.org.apache.hadoop
+    kind = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
+    lines = sc.newAPIHadoopFile(path, kind, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
+    job = hadoop.mapreduce.Job.getInstance(sc._jsc.hadoopConfiguration())
+    hadoop.mapreduce.lib.input.FileInputFormat.setInputPaths(job, path)
+    splits = [(s.getPath().toString(), s.getLength()) for s in hadoop.mapreduce.lib.input.TextInputFormat().getSplits(job)]
+    parts = lines.getNumPartitions()
+    # Spark may leave out the splits of empty files.
+    files = [f for f, length in splits if length > 0 or parts == len(splits)]
+    if len(files) != parts:
+        raise RuntimeError(f"{path} changed while it was listed: {len(files)} splits, then {parts}")
+    rows = lines.mapPartitionsWithIndex(lambda i, records: ((files[i], offset, line) for offset, line in records))
+    return spark.createDataFrame(rows, "file string, byte_offset long, line string")
+
+
 def _checked_text(col: Column, what: str) -> Column:
     text = col.cast("string")
     return F.when(text.isNull(), F.raise_error(F.lit(f"null {what} cannot be written as text"))).otherwise(text)

@@ -11,6 +11,7 @@ from lineforge.functions.buckets import bucket_of
 from lineforge.operators import ordering
 from lineforge.operators.ingest import MalformedLineError
 from lineforge.plans import files
+from lineforge.sources.textfiles import located_lines
 
 
 def _part_lines(folder: Path) -> list[str]:
@@ -65,7 +66,32 @@ def test_malformed_file_lines_fail_or_go_to_quarantine(spark, scratch):
     files.secondary_sort_files(spark, str(scratch / "pairs"), str(scratch / "out"), str(scratch / "bad"))
     assert _part_lines(scratch / "out") == ["1\t2", "3\t4"]
     bad = spark.read.parquet(str(scratch / "bad")).collect()
-    assert [(r.line, r.reason) for r in bad] == [("1  2", "not_integer")]
+    assert [(r.byte_offset, r.line, r.reason) for r in bad] == [(4, "1  2", "not_integer")]
+
+
+def test_located_lines(spark, scratch):
+    mark = b"\xef\xbb\xbf"
+    contents = {
+        "ends.txt": mark + b"one\r\ntwo\rthree\n\nfour",
+        "packed.txt.gz": mark + "x\r\n\r\r\ny \u00e9\nz\n".encode(),
+        "long.txt": b"".join(b"line %d\r\n" % i for i in range(400_000)),
+        "empty.txt": b"", "_hidden": b"no\n",
+    }
+    for name, content in contents.items():
+        (scratch / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    found: dict[str, list] = {}
+    spark.sparkContext._jsc.hadoopConfiguration().set("mapreduce.input.fileinputformat.split.maxsize", "1000000")
+    try:
+        for row in located_lines(spark, str(scratch)).collect():
+            found.setdefault(row.file.rpartition("/")[2], []).append((row.byte_offset, row.line))
+    finally:
+        spark.sparkContext._jsc.hadoopConfiguration().unset("mapreduce.input.fileinputformat.split.maxsize")
+    assert sorted(found["ends.txt"]) == [(0, "one"), (8, "two"), (12, "three"), (18, ""), (19, "four")]
+    assert sorted(found["packed.txt.gz"]) == [(0, "x"), (6, ""), (7, ""), (9, "y \u00e9"), (14, "z")]
+    long = sorted(found.pop("long.txt"))
+    assert len(long) == 400_000
+    assert all(contents["long.txt"][offset:].startswith(line.encode() + b"\r\n") for offset, line in long[::997])
+    assert found.keys() == {"ends.txt", "packed.txt.gz"}
 
 
 def test_command_line(spark, scratch):
