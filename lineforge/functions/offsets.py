@@ -3,32 +3,27 @@
 A prefix sum over the elements of one array has no linear-time built-in
 expression (folding with ``aggregate`` copies the accumulator array at every
 step), and a window over exploded pieces would shuffle every text by its id.
-This Arrow-batched pandas UDF receives only the array of piece lengths and
-returns their running sums, computed per row with numpy.
+This Arrow UDF receives only the lengths and takes one running sum over a whole
+batch of texts.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 
-def _starts(lengths: np.ndarray | None, separator: int) -> np.ndarray | None:
-    if lengths is None:
-        return None
-    steps = np.asarray(lengths, dtype=np.int64) + separator
-    out = np.zeros(len(steps), dtype=np.int64)
-    if len(steps) > 1:
-        np.cumsum(steps[:-1], out=out[1:])
-    return out
-
-
-@F.pandas_udf(ArrayType(LongType()))
-def _line_starts(lengths: pd.Series) -> pd.Series:
-    return lengths.map(lambda a: _starts(a, 1))
+@F.arrow_udf(ArrayType(LongType()))
+def _line_starts(lengths: pa.Array) -> pa.Array:
+    """For lists of line lengths, each line's start when every line is followed by one byte."""
+    sizes = lengths.value_lengths().fill_null(0).to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    ends = np.concatenate([[0], np.cumsum(lengths.flatten().to_numpy().astype(np.int64) + 1)])
+    starts = ends[:-1] - np.repeat(ends[bounds[:-1]], sizes)
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(starts), mask=lengths.is_null())
 
 
 def piece_starts(pieces: Column) -> Column:

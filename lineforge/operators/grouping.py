@@ -20,6 +20,10 @@ _SEG = "__segment"
 _CNT = "__count"
 _RUNS = "__runs"
 _PARTS = "__parts"
+_TOTAL = "__total"
+
+# Elements that Spark's arrays can hold.
+MAX_VALUES = 2**31 - 1 - 15
 
 
 def count_by_key(df: DataFrame, keys: str | Sequence[str], name: str = "cnt") -> DataFrame:
@@ -45,8 +49,9 @@ def group_ordered_values(
     Steps: count each ``(key, value)`` (partial aggregation collapses repeats),
     build the sorted run list of each ``(key, segment)`` where the segment is the
     value's top 8 bits (so one key's values are sorted by up to 256 tasks), then
-    concatenate the segments of each key in segment order. The final array of a
-    key still holds one element per row, so it is bounded by Spark's array size.
+    put the segments of each key in order and repeat each value by its count.
+    The final array of a key holds one element per row; a key with more than
+    ``MAX_VALUES`` rows fails with its name and number of rows before that.
     """
     bits = _segment_bits(df, value)
     runs = (
@@ -55,16 +60,15 @@ def group_ordered_values(
         .withColumn(_SEG, F.shiftright(F.col(value), bits))
     )
     segments = runs.groupBy(key, _SEG).agg(
-        F.sort_array(F.collect_list(F.struct(value, _CNT)), asc=not descending).alias(_RUNS)
+        F.sort_array(F.collect_list(F.struct(value, _CNT)), asc=not descending).alias(_RUNS), F.sum(_CNT).alias(_TOTAL)
     )
-    expanded = segments.select(
-        key,
-        _SEG,
-        F.flatten(F.transform(_RUNS, lambda r: F.array_repeat(r[value], r[_CNT].cast("int")))).alias(name),
+    grouped = segments.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct(_SEG, _RUNS)), asc=not descending).alias(_PARTS), F.sum(_TOTAL).alias(_TOTAL)
     )
-    return expanded.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(_SEG, name)), asc=not descending).alias(_PARTS)
-    ).select(key, F.flatten(F.transform(_PARTS, lambda p: p[name])).alias(name))
+    in_order = F.flatten(F.transform(_PARTS, lambda p: p[_RUNS]))
+    values = F.flatten(F.transform(in_order, lambda r: F.array_repeat(r[value], r[_CNT].cast("int"))))
+    message = F.format_string(f"{key} %s has %d values, more than an array holds; sort them instead", F.col(key).cast("string"), _TOTAL)
+    return grouped.select(key, F.when(F.col(_TOTAL) > MAX_VALUES, F.raise_error(message)).otherwise(values).alias(name))
 
 
 def flatten_groups(df: DataFrame, key: str, vals: str, value: str = "value") -> DataFrame:

@@ -29,14 +29,10 @@ from pyspark.sql.window import Window
 from lineforge.operators.joins import bounded_broadcast
 from lineforge.operators.scratch import materialize
 
-_OFFSET = "__offset"
 _PART = "__part"
 _ROW = "__row"
 _START = "__start"
 
-# monotonically_increasing_id() puts the partition index above bit 33.
-_ROW_BITS = 33
-
 
 @dataclass(frozen=True)
 class SortKey:
@@ -124,45 +120,16 @@ def with_position(
         F.monotonically_increasing_id().alias(_ROW),
     )
     stored = materialize(tagged, "sorted")
-    # One row per sorted partition: the rows of the partitions before it.
-    before = F.sum("count").over(Window.orderBy(_PART)) - F.col("count")
-    offsets = stored.groupBy(_PART).count().select(_PART, before.alias(_OFFSET))
-    local_index = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS)
-    placed = stored.join(F.broadcast(offsets), _PART)
-    result = placed.withColumn(name, (F.col(_OFFSET) + local_index + 1).cast("long")).drop(_PART, _ROW, _OFFSET)
-    if within:
-        result = _restart_within(result, list(within), name)
-    return result
-
-
-# Most groups whose starts are applied as a literal map instead of a join. Map
-# lookups scan the keys, so only a few groups (shards, say) pay off.
-_LITERAL_GROUPS = 256
-
-
-def _restart_within(result: DataFrame, group: list[str], name: str) -> DataFrame:
-    """Positions restarted per group: subtract each group's first position.
-
-    The first positions come from one aggregation. For a single grouping column
-    with at most ``_LITERAL_GROUPS`` groups (shards, for example) they are
-    collected and applied as a map literal, with no join; otherwise they are
-    joined back, broadcast only within the size bound.
-    """
-    starts = result.groupBy(*group).agg(F.min(name).alias(_START))
-    if len(group) == 1:
-        rows = starts.limit(_LITERAL_GROUPS + 1).collect()
-        usable = 0 < len(rows) <= _LITERAL_GROUPS and all(r[group[0]] is not None for r in rows)
-        if usable:
-            keys = F.lit([r[group[0]] for r in rows])
-            values = F.lit([r[_START] for r in rows]).cast("array<bigint>")
-            first = F.element_at(F.map_from_arrays(keys, values), F.col(group[0]))
-            return result.withColumn(name, (F.col(name) - first + 1).cast("long"))
-    renamed = [f"__group_{i}" for i in range(len(group))]
-    starts = bounded_broadcast(starts.select(*[F.col(c).alias(r) for c, r in zip(group, renamed)], _START))
+    # Rows of one partition and group are numbered without gaps, so their first number and the rows before them suffice.
+    group = list(within or [])
+    runs = stored.groupBy(_PART, *group).agg(F.count(F.lit(1)).alias("count"), F.min(_ROW).alias("first"))
+    before = F.sum("count").over(Window.partitionBy(*group).orderBy(_PART)) - F.col("count")
+    renamed = [f"__of_{c}" for c in (_PART, *group)]
+    starts = runs.select(*[F.col(c).alias(r) for c, r in zip((_PART, *group), renamed, strict=True)], (before - F.col("first") + 1).alias(_START))
+    starts = bounded_broadcast(materialize(starts, "positions")) if group else F.broadcast(starts)
     # Null-safe, so that rows whose group value is null keep their positions too.
-    matches = [result[c].eqNullSafe(starts[r]) for c, r in zip(group, renamed)]
-    condition = matches[0]
-    for match in matches[1:]:
-        condition = condition & match
-    joined = result.join(starts, condition).drop(*renamed)
-    return joined.withColumn(name, (F.col(name) - F.col(_START) + 1).cast("long")).drop(_START)
+    same = stored[_PART] == starts[renamed[0]]
+    for column, other in zip(group, renamed[1:], strict=True):
+        same &= stored[column].eqNullSafe(starts[other])
+    placed = stored.join(starts, same)
+    return placed.withColumn(name, (F.col(_ROW) + F.col(_START)).cast("long")).drop(_PART, _ROW, _START, *renamed)

@@ -63,21 +63,23 @@ class LandingZone:
         also keeps later line filters above the spread, so parsing runs in
         parallel instead of inside the narrow scan.
         """
+        table, spread = self._spread(dataset)
+        return spread or table
+
+    def distinct_lines(self, dataset: str) -> DataFrame:
+        """The lines table of ``dataset``, each ``(file_id, offset)`` once."""
+        table, spread = self._spread(dataset)
+        return spread or once_each(table, ["file_id", "offset"])
+
+    def _spread(self, dataset: str) -> tuple[DataFrame, DataFrame | None]:
+        """The lines table and, if its scan is narrow, the same spread and without copies."""
         if dataset not in LINES_TABLES:
             raise ValueError(f"unknown dataset {dataset!r}; expected one of {sorted(LINES_TABLES)}")
         table = self.table(LINES_TABLES[dataset])
         spread = ensure_parallelism(table, "file_id", "offset")
-        if spread is table:
-            return table
         # Keyed on (file_id, offset) only, so ``line`` is an aggregate output and
         # filters on it cannot be pushed below the spread into the narrow scan.
-        return spread.dropDuplicates(["file_id", "offset"])
-
-    def distinct_lines(self, dataset: str) -> DataFrame:
-        """The lines table of ``dataset``, each ``(file_id, offset)`` once."""
-        table = self.table(LINES_TABLES[dataset])
-        spread = ensure_parallelism(table, "file_id", "offset")
-        return once_each(table, ["file_id", "offset"]) if spread is table else self.lines(dataset)
+        return table, None if spread is table else spread.dropDuplicates(["file_id", "offset"])
 
 
 def file_name(path: Column | str) -> Column:

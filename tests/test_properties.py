@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lineforge.functions.buckets import bucket_of
 from lineforge.operators import grouping
 from lineforge.operators.ordering import asc, desc, with_position
-from lineforge.operators.text import words
+from lineforge.operators.text import split_lines, words
 from lineforge.plans.sorting import secondary_sort_lines, sort_lines_numeric_lines
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -186,3 +187,25 @@ def test_weighted_words_equal_distinct_counts(spark, rows, bound):
             if w:
                 expected[w] = expected.get(w, 0) + 1
     assert got == expected
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(st.none(), st.text(alphabet="a\u00e9\n", max_size=12)), max_size=15))
+def test_line_offsets(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    found = sorted(map(tuple, split_lines(df, "id", "text").collect()))
+    want = []
+    for i, text in enumerate(texts):
+        at = 0
+        for line in (text or "").split("\n") if text is not None else []:
+            want.append((i, at, line))
+            at += len(line.encode()) + 1
+    assert found == want
+
+
+def test_a_key_with_more_values_than_an_array_holds_is_named(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "MAX_VALUES", 5)
+    rows = spark.createDataFrame([(1, 4)] * 5 + [(2, 4)] * 3, "k int, v int")
+    assert {r.k: r.vals for r in grouping.group_ordered_values(rows, "k", "v").collect()} == {1: [4] * 5, 2: [4] * 3}
+    with pytest.raises(Exception, match="k 1 has 6 values"):
+        grouping.group_ordered_values(rows.unionByName(rows.limit(1)), "k", "v").collect()
