@@ -8,6 +8,7 @@ tightly; a segment tree over remaining capacities finds that sequence.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -88,12 +89,15 @@ class WordTokens:
 
     The tokenizer drops white space and never joins text across it, so a text's
     ids are those of its words in turn. It also lower-cases, and parts a word
-    from the full stop or comma behind it, so such forms share one entry.
+    from the full stop or comma behind it, so such forms share one entry. Texts
+    that hold one of its special tokens are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.whole = Tokenizer.from_file(path)
+        self.special = "|".join(re.escape(t.content) for t in self.whole.get_added_tokens_decoder().values())
         self.forget()
 
     def forget(self) -> None:
@@ -132,8 +136,9 @@ class WordTokens:
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.flat[np.repeat(self.begin[used] - ends[:-1], sizes) + np.arange(ends[-1])]
         bounds = ends[2 * (words.offsets.to_numpy() - words.offsets[0].as_py())]
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            yield ids[a:b]
+        special = pc.match_substring_regex(texts, self.special).to_pylist() if self.special else [False] * len(texts)
+        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            yield np.array(self.whole.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32) if special[i] else ids[a:b]
 
 
 @lru_cache(maxsize=1)

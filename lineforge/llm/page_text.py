@@ -3,8 +3,9 @@
 A page is a stream of text slots, each named by the sections around it. A host's
 wrapper tells which section holds the articles, by how much text and how much
 link text the slots hold on all of its pages, and which texts are literals: those
-that a slot repeats from page to page, such as notices and adverts. What a page
-has in the article section besides literals is its main text.
+of a slot that holds the same from page to page, such as a notice or an advert in
+a section of its own. What a page has in the article section besides literals is
+its main text; a subheading that all articles share stays in it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from lineforge.operators.scratch import materialize
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|textarea|select|button|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -59,7 +60,7 @@ ARTICLE_TAGS = ("article", "main")
 HEADLINES = ("h1", "h2")
 #: Slots and texts that a task gathers before it hands them on.
 GATHERED = 100_000
-#: Share of a slot's pages, and least number of them, that have a text which is a literal of the wrapper.
+#: Share of a slot's pages, and least number of them, with a text that may be a literal; also the least share of literals in their slot.
 CONSTANT, LEAST_PAGES = 0.9, 3
 
 
@@ -186,6 +187,11 @@ def wrapper_of(slots: dict[str, list[int]], repeated: list[tuple[str, int, int]]
     whole = sum(size for slot, (size, _) in slots.items() if inside(slot) and not _is_aside(slot.split(" ") if slot else [], held))
     if 2 * sum(size for _, _, size in literals) > whole:
         literals = []
+    # A slot with other texts besides is a part of the articles, repeated texts included.
+    constant: dict[str, int] = {}
+    for slot, _, size in literals:
+        constant[slot] = constant.get(slot, 0) + size
+    literals = [x for x in literals if x[0] != section and constant[x[0]] >= CONSTANT * slots[x[0]][0]]
     for slot, _, size in literals:
         slots[slot] = [slots[slot][0] - size, min(slots[slot][1], slots[slot][0] - size)]
     if literals:
@@ -261,8 +267,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of ``pages`` (``page_id``, ``url``, ``html``).
 
     Leaves out menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts, styles, reader comments and texts that a host repeats from page to page. Returns ``page_id``, ``url``, ``text``
-    (empty for a null page or one without text) and ``n_chars``. Pages without
+    scripts, styles, reader comments and sections that say the same on nearly all
+    pages of a host. Returns ``page_id``, ``url``, ``text`` (empty for a null page or one without text) and ``n_chars``. Pages without
     a host share one wrapper.
     """
     rows = pages.select("page_id", "url", "html", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"))

@@ -115,11 +115,13 @@ def test_repeats_equal_counted_windows(docs, rows, no_docs, monkeypatch, frequen
 def test_packing_covers_every_id_once(docs, rows, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    special = [(-1, "so <|endoftext|>. And <|EndOfText|>"), (-2, "x<|startoftext|>y\n<|endoftext|><|"), (-3, "<|EndOfText|>")]
+    rows = [*((r[0], r[1]) for r in rows), *special]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(special, "doc_id long, text string"))
     got = packing.pack_documents(docs, path).collect()
     pieces = Counter((r["doc_id"], r["start"], r["length"], r["ids_crc32"], r["doc_tokens"]) for r in got)
     want = Counter()
-    for doc_id, text, *_ in rows:
+    for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         for at in range(0, len(ids), 4096):
             want[(doc_id, at, len(ids[at : at + 4096]), zlib.crc32(ids[at : at + 4096].tobytes()), len(ids))] += 1
@@ -261,14 +263,26 @@ def test_page_text_keeps_articles_named_like_asides(spark):
     assert got == {10 * k + i: want.format(i) for k, want in enumerate(wants) for i in range(2)}
 
 
-def test_page_text_leaves_out_texts_repeated_on_every_page(spark):
+def test_page_text_leaves_out_sections_repeated_on_every_page(spark):
     texts = [" ".join(f"word{i}x{j}" for j in range(30)) for i in range(5)]
     frame = "<article><h1>Head {0}</h1><p>Read our new magazine</p><p>{1}</p><div class=x>Buy one, get two</div></article>"
-    assert _page_texts(spark, [frame.format(i, t) for i, t in enumerate(texts)]) == [f"Head {i} {t}" for i, t in enumerate(texts)]
+    assert _page_texts(spark, [frame.format(i, t) for i, t in enumerate(texts)]) == [f"Head {i} Read our new magazine {t}" for i, t in enumerate(texts)]
     # Copies and versions of one page keep their text.
     assert _page_texts(spark, [frame.format(0, texts[0])] * 3 + [frame.format(1, texts[0])]) == [f"Head {i} Read our new magazine {texts[0]} Buy one, get two" for i in (0, 0, 0, 1)]
 
 
+@pytest.mark.parametrize("pages", [2, 4, 9])
+@pytest.mark.parametrize("frame", ["<article>{}</article>", "<div class=page><div class=story>{}</div></div>"])
+def test_page_text_keeps_shared_subheadings_for_any_number_of_pages(spark, pages, frame):
+    texts = [" ".join(f"word{i}x{j}" for j in range(30)) for i in range(pages)]
+    found = _page_texts(spark, [frame.format(f"<h1>Head {i}</h1><h2>Summary</h2><p>{t}</p><h2>Details</h2><p>{t[::-1]}</p>") for i, t in enumerate(texts)])
+    assert found == [f"Head {i} Summary {t} Details {t[::-1]}" for i, t in enumerate(texts)]
+
+
+def test_page_text_ends_a_tag_whose_quote_is_left_open(spark):
+    assert _page_texts(spark, ['<p title="x>Hello</p>', "<p title='a>b'>Bye</p>", "<a " + "\"'" * 5000]) == ["Hello", "Bye", "<a " + "\"'" * 5000]
+
+
 def test_toxicity_separates_held_out_texts(spark, no_docs):
     rng = random.Random(2)
     plain = lambda: [rng.choice(["river", "stone", "paper", "cloud", "green"]) for _ in range(80)]
