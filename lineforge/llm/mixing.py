@@ -107,17 +107,20 @@ def plan_mix(docs: DataFrame, share: float = 1.5, repeats: int = 2, cycle: Seque
     """How many words the mix takes of each document.
 
     ``docs`` has ``sources`` (array of names, null allowed inside), ``size``
-    (words) and any other columns. Sources in code-point order, null last,
+    (words) and any other columns. Repeated rows are documents of their own. Sources in code-point order, null last,
     weigh ``cycle`` in turn and share ``share`` times all words; a target stops
     at ``repeats`` times its source's size. Adds ``source_size``, ``target`` (of
     a document's first source) and ``taken``. One document at most per pattern
     is taken in part, so each pattern meets its flow to the word. The patterns
     and sources, not their documents, are held on the driver.
     """
-    # Word order of the seeded hash is fixed by content, so reruns and retries agree.
-    docs = docs.withColumn("pattern", F.array_sort(F.array_distinct("sources")))
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in docs.columns if c not in ("pattern", "sources")])
-    docs = materialize(docs.withColumn("order_key", key), "mix")
+    # The other columns stay packed, so that their names can't clash with those used here.
+    others = [c for c in docs.columns if c not in ("source_size", "target", "taken")]
+    # The seeded order is fixed by content, so reruns and retries agree. Maps have no hash, but text has.
+    hashed = [F.to_json(c) if "map<" in docs.schema[c].dataType.simpleString() else F.col(c) for c in others if c != "sources"]
+    pattern = F.array_sort(F.array_distinct("sources")).alias("pattern")
+    packed = docs.select(F.struct(*others).alias("row"), "size", pattern, F.xxhash64(F.lit(seed), *hashed).alias("order_key"))
+    docs = materialize(packed, "mix")
     ordered = docs.withColumn("slice", F.pmod("order_key", F.lit(SLICES)))
     sums = materialize(ordered.groupBy("pattern", "slice").agg(F.sum("size").alias("words")), "mix-slices")
     found = [(tuple(r["pattern"]), r["words"]) for r in sums.groupBy("pattern").agg(F.sum("words").alias("words")).collect()]
@@ -160,11 +163,8 @@ def plan_mix(docs: DataFrame, share: float = 1.5, repeats: int = 2, cycle: Seque
         .withColumn("more", F.least("size", F.greatest(F.lit(0), F.col("room") - F.col("seen"))))
         .drop("seen")
     )
-    return (
-        whole.unionByName(partly)
-        .withColumn("taken", (F.col("full") * F.col("size") + F.col("more")).cast("long"))
-        .drop("pattern", "order_key", "slice", "p", "s", "full", "room", "words", "more")
-    )
+    taken = (F.col("full") * F.col("size") + F.col("more")).cast("long").alias("taken")
+    return whole.unionByName(partly).select("row.*", "source_size", "target", taken)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,6 +149,15 @@ def test_mix_meets_targets(spark):
     assert mixing.plan_mix(spark.createDataFrame([], "doc_id long, sources array<string>, size long")).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    names = "words p s full target room more slice pattern order_key row".split()
+    data = [(i % 30, ["ab"[i % 2]], 10, *([f"{i % 30}"] * len(names)), {"k": i}) for i in range(60)]
+    docs = spark.createDataFrame(data, f"doc_id long, sources array<string>, size long, {', '.join(n + ' string' for n in names)}, extra map<string,int>")
+    plan = mixing.plan_mix(docs).collect()
+    assert len(plan) == 60 and sum(r["taken"] for r in plan) == 900
+    assert all(r[n] == str(r["doc_id"]) for r in plan for n in names if n != "target")
+
+
 def test_flow_repeats_only_what_it_must():
     # The shared pattern serves the source that has nothing else.
     assert mixing.route_capacity([10, 10], [[0], [0, 1]], [10, 10], 2) == [10, 10]
