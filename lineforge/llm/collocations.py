@@ -104,14 +104,20 @@ def _unpacked(content: pa.Buffer) -> np.ndarray:
 
 
 def _summaries(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sorted keys of the phrases read, by partition, as steps from one to the next; a repeated key is a step of zero."""
+    """Sorted keys of the phrases read, by partition, as steps from one to the next; a repeated key is a step of zero.
+
+    Their number is a row of its own, so that a partition's total can be known before its keys are read.
+    """
 
     def summed(waiting: list[np.ndarray]) -> pa.RecordBatch:
         part, keys = _partition(np.sort(np.concatenate(waiting)), partitions)
         cut = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         ranges = list(zip(cut.tolist(), [*cut[1:].tolist(), len(part)], strict=True))
         steps = [_packed(np.diff(keys[a:b], prepend=np.uint32(0))) for a, b in ranges]
-        return pa.RecordBatch.from_arrays([pa.array(part[cut]), pa.array([b - a for a, b in ranges], pa.int64()), pa.array(steps, pa.binary())], ["part", "mass", "steps"])
+        masses, empty = [b - a for a, b in ranges], [None] * len(ranges)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.tile(part[cut], 2)), pa.array([*masses, *empty], pa.int64()), pa.array([*empty, *steps], pa.binary())], ["part", "mass", "steps"]
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -161,7 +167,7 @@ class Counters:
 
 
 def _frequent(bits: int, least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Merge the summaries of each partition, which follow each other, into a filter of ``bits``."""
+    """Merge the summaries of each partition, which follow each other, their masses first, into a filter of ``bits``."""
 
     def found(part: int, counters: Counters) -> pa.RecordBatch:
         marks = np.zeros(bits, bool)
@@ -169,13 +175,17 @@ def _frequent(bits: int, least: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(marks).tobytes()])], ["part", "bits"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, counters = None, None
+        current, total, counters = None, 0, None
         for batch in batches:
-            for part, total, steps in zip(*(batch.column(c) for c in ("part", "total", "steps")), strict=True):
+            for part, mass, steps in zip(*(batch.column(c) for c in ("part", "mass", "steps")), strict=True):
                 if part != current:
                     if counters:
                         yield found(current.as_py(), counters)
-                    current, counters = part, Counters(total.as_py() // least + 1)
+                    current, total, counters = part, 0, None
+                if mass.is_valid:
+                    total += mass.as_py()
+                    continue
+                counters = counters or Counters(total // least + 1)
                 keys = np.cumsum(_unpacked(steps.as_buffer()), dtype=np.uint32)
                 first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
                 counters.add(keys[first], np.diff(first, append=len(keys)))
@@ -234,14 +244,13 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = min(1 << (size // PARTITION_BYTES).bit_length(), MOST_PARTITIONS)
     bits = max(8, min(PARTITION_BITS, FILTER_BITS // partitions) // 8 * 8)
-    summaries = materialize(texts.mapInArrow(_summaries(partitions), "part long, mass long, steps binary"), "phrase-summaries")
-    totals = summaries.groupBy("part").agg(F.sum("mass").alias("total"))
+    summaries = texts.mapInArrow(_summaries(partitions), "part long, mass long, steps binary")
     # More tasks than partitions, so that hardly any task gets several and their summaries fit in its batches.
-    dealt = join_bounded(summaries, totals, "part").repartition(2 * partitions, "part").sortWithinPartitions("part")
-    filters = dealt.select("part", "total", "steps").mapInArrow(_frequent(bits, least), "part long, bits binary")
+    dealt = summaries.repartition(2 * partitions, "part").sortWithinPartitions("part", F.desc_nulls_last("mass"))
+    filters = dealt.mapInArrow(_frequent(bits, least), "part long, bits binary")
     # At most FILTER_BITS in all, however many phrases there are; a fuller filter only lets more of them be counted.
     marks = bytearray(partitions * bits // 8)
-    for row in filters.toLocalIterator():
+    for row in filters.collect():
         marks[row.part * bits // 8 : (row.part + 1) * bits // 8] = row.bits
     counts = texts.mapInArrow(_counts(partitions, bits, spark.sparkContext.broadcast(bytes(marks))), "lang string, phrase string, words int, count long")
     summed = counts.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
@@ -267,15 +276,14 @@ def collocations(docs: DataFrame, least: int = LEAST, inside: int = INSIDE, firs
 
     cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
     cuts = cuts.withColumns({"left": F.expr("substring_index(phrase, ' ', k)"), "right": F.expr("substring_index(phrase, ' ', k - words)")})
-    cuts = join_bounded(cuts, known.toDF("lang", "left", "l"), ["lang", "left"])
-    cuts = join_bounded(cuts, known.toDF("lang", "right", "r"), ["lang", "right"])
+    cuts = cuts.join(known.toDF("lang", "left", "l"), ["lang", "left"]).join(known.toDF("lang", "right", "r"), ["lang", "right"])
     # Decimals, as the product may pass 64 bits.
     score = F.expr("(2000000 * cast(a as decimal(20, 0))) div (cast(l as decimal(20, 0)) + r)")
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
     parts = F.expr("flatten(transform(sequence(2, words - 1), m -> transform(sequence(1, words - m + 1), i -> array_join(slice(split(phrase, ' '), i, m), ' '))))")
     around = candidates.where("words > 2").select("lang", F.explode(parts).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("around"))
-    alone = join_bounded(scored, around.where(f"around >= {least}"), ["lang", "phrase"], "left").where(
+    alone = scored.join(around, ["lang", "phrase"], "left").where(
         F.col("around").isNull() | (100 * F.col("around") < inside * F.col("a"))
     )
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
