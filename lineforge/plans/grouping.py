@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lineforge.operators import grouping, sharding
 from lineforge.operators.joins import join_bounded
 from lineforge.operators.ordering import asc, desc, with_position
+from lineforge.operators.scratch import materialize
 from lineforge.plans.records import (
     LOCATION,
     valid_pairs,
@@ -73,6 +74,36 @@ def average_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _twice_median(placed: DataFrame, value: str) -> DataFrame:
+    """label and ``twice``, two times the median of ``value``, from rows with their position within the label."""
+    counts = placed.groupBy("label").agg(F.count(F.lit(1)).alias("cnt"))
+    middle = join_bounded(placed, counts, "label").where("pos in ((cnt + 1) div 2, cnt div 2 + 1)")
+    # An odd number of lines has one middle, which counts twice.
+    twice = F.sum(F.col(value).cast("decimal(22,0)")) * F.when(F.count(F.lit(1)) == 1, 2).otherwise(1)
+    return middle.groupBy("label").agg(twice.cast("decimal(24,0)").alias("twice"))
+
+
+def score_outliers(spark: SparkSession, tables_dir: str, times: int = 10) -> DataFrame:
+    """Valid score lines far from what is usual for their label: file_id, offset, label, num, median, spread.
+
+    ``spread`` is the median distance from the label's median; a line is listed
+    if its distance is more than ``times`` that. Distances are kept as exact
+    multiples of a half, since they can exceed 64 bits. Both medians come from
+    positions in a global sort, so a label with very many lines is spread.
+    """
+    rows = valid_scores_undeduplicated(LandingZone(spark, tables_dir), "label", "num")
+    order = [asc("label"), asc("num"), *LOCATION_KEYS]
+    placed = with_position(rows, order, distinct_on=LOCATION, within=["label"], stage_input=True)
+    medians = _twice_median(placed, "num").withColumnRenamed("twice", "twice_median")
+    distance = F.abs(2 * F.col("num").cast("decimal(20,0)") - F.col("twice_median")).cast("decimal(22,0)")
+    apart = join_bounded(placed.drop("pos"), materialize(medians, "medians"), "label").withColumn("distance", distance)
+    by_distance = with_position(apart, [asc("label"), asc("distance"), *LOCATION_KEYS], within=["label"], stage_input=True)
+    spreads = materialize(_twice_median(by_distance, "distance"), "spreads")
+    far = join_bounded(by_distance, spreads, "label").where(2 * F.col("distance") > times * F.col("twice"))
+    median, spread = F.col("twice_median").cast("double") / 2, F.col("twice").cast("double") / 4
+    return far.select("file_id", "offset", "label", "num", median.alias("median"), spread.alias("spread"))
+
+
 def flatten_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per valid pair line: k1 as decimal text, idx within k1 (k2 descending), value.
 

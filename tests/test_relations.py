@@ -6,8 +6,10 @@ import math
 import re
 import statistics
 from collections import Counter, defaultdict
+from datetime import timedelta
 from fractions import Fraction
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -100,6 +102,64 @@ def test_averages(spark, root):
     }
 
 
+def test_score_outliers(spark, root):
+    lines = defaultdict(list)
+    for r in ingest.ingest_score_lines(spark, root).collect():
+        lines[r.label].append(r)
+    want = {}
+    for label, rows in lines.items():
+        median = statistics.median(Fraction(r.num) for r in rows)
+        spread = statistics.median(abs(r.num - median) for r in rows)
+        want.update({(r.file_id, r.offset): (label, r.num, float(median), float(spread)) for r in rows if abs(r.num - median) > 10 * spread})
+    got = {(r.file_id, r.offset): (r.label, r.num, r.median, r.spread) for r in grouping.score_outliers(spark, root).collect()}
+    assert got == want
+
+
+def test_word_trends(spark, root):
+    days = {v[-1]["file_id"]: v[-1]["modified_at"].date() for v in _versions(root).values()}
+    weeks = defaultdict(Counter)
+    for _, file_id, _, tokens in _corpus(root):
+        if tokens:
+            weeks[days[file_id] - timedelta(days[file_id].weekday())].update(tokens)
+    want, before = {}, Counter()
+    for week, counts in sorted(weeks.items()):
+        for word in counts.keys() | before.keys():
+            share = counts[word] / counts.total()
+            growth = share / (before[word] / before.total()) if before[word] else None
+            want[word, week] = (counts[word], pytest.approx(share), growth if growth is None else pytest.approx(growth))
+        before = counts
+    got = {(r.word, r.week): (r.cnt, r.share, r.growth) for r in word_relations.word_trends(spark, root).collect()}
+    assert got == want
+
+
+def _one_edit(a: str, b: str) -> bool:
+    if len(a) == len(b):
+        differ = [i for i in range(len(a)) if a[i] != b[i]]
+        swapped = len(differ) == 2 and differ[1] == differ[0] + 1 and a[differ[0]] == b[differ[1]] and a[differ[1]] == b[differ[0]]
+        return len(differ) == 1 or swapped
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+
+def test_corrections(spark):
+    random = Random(3)
+    words = {"".join(random.choices("ab\u03b4\U00010428", k=random.randint(1, 5))) for _ in range(250)}
+    counts = {word: random.choice([1, 2, 5, 20, 20, 300]) for word in words} | {"z" * 3000: 1, "z" * 2999: 10}
+    want = set()
+    for word, n in counts.items():
+        near = [(-m, other.encode(), other) for other, m in counts.items() if _one_edit(word, other)]
+        if len(word) >= 3 and near and -min(near)[0] >= 10 * n:
+            want.add((word, n, min(near)[2], -min(near)[0]))
+    frame = spark.createDataFrame(list(counts.items()), "word string, cnt long")
+    assert len(want) > 20 and {tuple(r) for r in word_relations.corrections(frame).collect()} == want
+
+
+def test_spelled_words(spark):
+    lines = spark.createDataFrame([("\u039f\u03a3 \u03bf\u03c3, don't e\u0301!",), (None,), ("DON \u0130x 12",)], "line string")
+    got = {r.word: r.cnt for r in word_relations.spelling_counts(lines).collect()}
+    assert got == {"\u03bf\u03c3": 2, "don": 2, "t": 1, "e\u0301": 1, "ix": 1}
+
+
 @pytest.mark.parametrize(
     "job",
     [landing.folder_lines, landing.token_count_by_file, wordcount.tokenize_corpus, wordcount.word_count_by_file, ingest.derive_line_keys],
