@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.llm.components import connected_components
 from lineforge.llm.words import column_words, few_rows, mixed, runs_of
+from lineforge.operators.graphs import connected_components
 from lineforge.operators.partitioning import ensure_parallelism
 from lineforge.operators.scratch import materialize
 
@@ -144,11 +144,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = zip(batch.column("tree").to_pylist(), batch.column("near").to_pylist(), strict=True)
         for row in zip(keys, *(batch.column(c).to_pylist() for c in ("node", "size", "short")), strict=True):
-            if len(held) >= TOGETHER and (row[0] != held[-1][0] or held[0][0] == row[0]):
-                if out := joined(held):
+            if len(held) >= TOGETHER:
+                begun = next(i for i, known in enumerate(held) if known[0] == held[-1][0])
+                # Finished prefixes are handed on first; one that then still goes on keeps its first row, which links the parts.
+                goes_on = held[-1][0] == row[0]
+                done, held = (held[:begun], held[begun:]) if goes_on and begun else (held, held[:1] if goes_on else [])
+                if out := joined(done):
                     yield out
-                # A prefix that goes on keeps its first row, which links the parts.
-                held = held[:1] if held[-1][0] == row[0] else []
             held.append(row)
     if held and (out := joined(held)):
         yield out
