@@ -13,6 +13,7 @@ from tests.zone import write_zone
 
 SORTS = [
     sorting.secondary_sort,
+    sorting.secondary_sort_sharded,
 ]
 
 @pytest.fixture()
