@@ -6,8 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lineforge.operators import partitioning
-from lineforge.plans import sorting
+from lineforge.operators import ordering, partitioning
+from lineforge.plans import grouping, sorting
 from tests.helpers import spark_rows
 from tests.zone import write_zone
 
@@ -37,3 +37,19 @@ def test_sorts_spread_many_rows(spark, pairs, monkeypatch, job):
     result = job(spark, pairs)
     assert len([f for f in result.inputFiles() if "lineforge-sorted-" in f]) > 2 * _planned(spark)
     assert spark_rows(result) == expected
+
+
+def test_positions_of_many_groups_spread_many_rows(spark, pairs, monkeypatch):
+    expected = spark_rows(grouping.flatten_groups(spark, pairs))
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(ordering, "has_at_most", lambda df: False)
+    result = grouping.flatten_groups(spark, pairs)
+    assert result.rdd.getNumPartitions() > 2 * _planned(spark)
+    assert spark_rows(result) == expected
+
+
+def test_positions_of_many_groups_with_nulls(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "has_at_most", lambda df: False)
+    rows = spark.createDataFrame([(None, 2), (None, 1), ("a", 5), ("a", 4), ("b", 3)], "g string, v int")
+    placed = ordering.with_position(rows, [ordering.asc("g"), ordering.asc("v")], within=["g"])
+    assert {(r.g, r.v, r.pos) for r in placed.collect()} == {(None, 1, 1), (None, 2, 2), ("a", 4, 1), ("a", 5, 2), ("b", 3, 1)}
