@@ -24,7 +24,6 @@ def write_sorted_buckets(
     text: Column,
     path: str,
     distinct_on: Sequence[str] | None = None,
-    stage_input: bool = True,
 ) -> None:
     """Write ``text`` lines into ``<path>/bucket=<b>/``, each shard in ``order``.
 
@@ -33,5 +32,5 @@ def write_sorted_buckets(
     several tasks; its part files, taken in name order, are in ``order``.
     Shards without rows write nothing.
     """
-    rows = ordered(bucket_by_key(df, key, n), [asc("bucket"), *order], distinct_on, stage_input)
+    rows = ordered(bucket_by_key(df, key, n), [asc("bucket"), *order], distinct_on, stage_input=True)
     write_partitioned_lines(rows, ["bucket"], text, path)

@@ -131,7 +131,7 @@ def sort_lines_numeric_files_sharded(
     """Write ``bucket=<b>/`` folders of unchanged integer-pair lines, each key in one of ``n`` shards, in numeric order."""
     rows = _valid_records(spark, input_path, parse_int_pairs, ["line", "k1", "k2"], quarantine_path)
     order = [*numeric_line_order(), asc(_ROW)]
-    write_sorted_buckets(rows, "k1", order, n, F.col("line"), output_path, stage_input=False)
+    write_sorted_buckets(rows, "k1", order, n, F.col("line"), output_path)
 
 
 def shard_lines(spark: SparkSession, output_path: str) -> DataFrame:

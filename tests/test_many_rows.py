@@ -14,6 +14,7 @@ from tests.zone import write_zone
 SORTS = [
     sorting.secondary_sort,
     sorting.secondary_sort_sharded,
+    sorting.sort_lines_numeric,
 ]
 
 @pytest.fixture()
