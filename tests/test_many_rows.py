@@ -15,6 +15,7 @@ SORTS = [
     sorting.secondary_sort,
     sorting.secondary_sort_sharded,
     sorting.sort_lines_numeric,
+    sorting.sort_lines_numeric_sharded,
 ]
 
 @pytest.fixture()
