@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lineforge.operators.ingest import parse_int_pairs, parse_label_numbers, rejected, valid
+from lineforge.operators.partitioning import spread_many
 from lineforge.sources.landing import LandingZone, current_lines
 
 LOCATION = ["file_id", "offset"]
@@ -26,14 +27,19 @@ def pair_records(zone: LandingZone) -> DataFrame:
     return parse_int_pairs(current_lines(zone, "pairs"))
 
 
+def _once(zone: LandingZone, dataset: str, rows: DataFrame) -> DataFrame:
+    """``rows`` of the dataset's lines, one per (file_id, offset), with no task comparing more of them as the table grows."""
+    return spread_many(rows, zone.count_lines(dataset), *LOCATION).dropDuplicates(LOCATION)
+
+
 def valid_scores(zone: LandingZone, *cols: str) -> DataFrame:
     """Valid score lines, one row per (file_id, offset), with ``cols``."""
-    return valid(score_records(zone)).select(*LOCATION, *cols).dropDuplicates(LOCATION)
+    return _once(zone, "scores", valid_scores_undeduplicated(zone, *cols))
 
 
 def valid_pairs(zone: LandingZone, *cols: str) -> DataFrame:
     """Valid pair lines, one row per (file_id, offset), with ``cols``."""
-    return valid(pair_records(zone)).select(*LOCATION, *cols).dropDuplicates(LOCATION)
+    return _once(zone, "pairs", valid_pairs_undeduplicated(zone, *cols))
 
 
 def valid_pairs_undeduplicated(zone: LandingZone, *cols: str) -> DataFrame:

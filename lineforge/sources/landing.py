@@ -54,6 +54,10 @@ class LandingZone:
     def landings(self) -> DataFrame:
         return self.table(LANDINGS_TABLE)
 
+    def count_lines(self, dataset: str) -> int:
+        """Rows in the lines table of ``dataset``, copies included; Parquet knows them without a scan."""
+        return self.table(LINES_TABLES[dataset]).count()
+
     def lines(self, dataset: str) -> DataFrame:
         """The lines table of ``dataset``.
 

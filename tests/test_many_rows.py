@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from lineforge.operators import ordering, partitioning
-from lineforge.plans import grouping, sorting
+from lineforge.plans import grouping, records, sorting
+from lineforge.sources.landing import LandingZone
 from tests.helpers import spark_rows
 from tests.zone import write_zone
 
@@ -17,6 +18,10 @@ SORTS = [
     sorting.sort_lines_numeric,
     sorting.sort_lines_numeric_sharded,
 ]
+COUNTS = [
+    grouping.count_by_k1,
+]
+
 
 @pytest.fixture()
 def pairs(scratch) -> str:
@@ -55,3 +60,14 @@ def test_positions_of_many_groups_with_nulls(spark, monkeypatch):
     rows = spark.createDataFrame([(None, 2), (None, 1), ("a", 5), ("a", 4), ("b", 3)], "g string, v int")
     placed = ordering.with_position(rows, [ordering.asc("g"), ordering.asc("v")], within=["g"])
     assert {(r.g, r.v, r.pos) for r in placed.collect()} == {(None, 1, 1), (None, 2, 2), ("a", 4, 1), ("a", 5, 2), ("b", 3, 1)}
+
+
+@pytest.mark.parametrize("job", COUNTS)
+def test_counts_spread_many_rows(spark, pairs, monkeypatch, capsys, job):
+    expected = spark_rows(job(spark, pairs))
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", 10)
+    result = job(spark, pairs)
+    result.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out.split("Scan parquet")[0]
+    assert records.valid_pairs(LandingZone(spark, pairs), "k1").rdd.getNumPartitions() == 24
+    assert spark_rows(result) == expected
