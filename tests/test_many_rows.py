@@ -20,6 +20,7 @@ SORTS = [
 ]
 COUNTS = [
     grouping.count_by_k1,
+    grouping.bucket_sizes,
 ]
 
 
