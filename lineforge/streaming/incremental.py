@@ -51,9 +51,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from lineforge.operators.grouping import count_by_key
 from lineforge.operators.ingest import parse_int_pairs, parse_label_numbers, rejected, valid
 from lineforge.operators.joins import bounded_broadcast
-from lineforge.operators.text import tokenize
+from lineforge.operators.text import tokenize, words
 from lineforge.sources.landing import LandingZone, is_hidden
 from lineforge.streaming.store import TableStore, new_attempt
 
@@ -286,8 +287,9 @@ class WordCountStream(_LandingJob):
         self.tables = {"deltas": _DELTA_SCHEMA}
 
     def apply(self, lines: DataFrame, fresh: DataFrame, waiting: DataFrame, batch_id: int, attempt: str) -> None:
-        counts = _counts_of(self.lines_of(lines, _ids(fresh, waiting)))
-        deltas = counts.groupBy("word").agg(F.sum("cnt").cast("long").alias("delta"))
+        # Nothing is taken back per file here, so words are counted at once over all new files.
+        found = words(self.lines_of(lines, _ids(fresh, waiting)), "line")
+        deltas = count_by_key(found, "word", "delta")
         self.store().append("deltas", deltas, batch_id, attempt)
 
     def table(self, spark: SparkSession, up_to: int | None = None) -> DataFrame:

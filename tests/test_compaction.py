@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from lineforge.plans import ingest, landing
 from lineforge.sources.landing import LandingZone
 from lineforge.streaming import IncrementalIngest, WordCountMerge, WordCountStream
+from lineforge.streaming.store import TableStore
 
 
 def test_rows_after_compaction_survive_a_new_checkpoint(spark, small_tables, scratch):
@@ -75,3 +77,16 @@ def test_delays_count_parts_of_a_second(spark, scratch):
     ]
     spark.createDataFrame(rows, LOG).write.parquet(str(scratch / "landed_files.parquet"))
     assert [tuple(r) for r in landing.landing_delays(spark, str(scratch)).collect()] == [("pairs", 2, 1, 86400)]
+
+
+def test_running_counts_are_shuffled_by_word_alone(spark, small_tables, scratch, monkeypatch, capsys):
+    deltas = []
+    monkeypatch.setattr(TableStore, "append", lambda self, table, df, *_: deltas.append(df))
+    job = WordCountStream(small_tables, str(scratch / "store"))
+    zone = LandingZone(spark, small_tables)
+    landings = zone.landings().where("dataset = 'corpus'").select("file_id", "path", "landed_at")
+    job.apply(zone.lines("corpus"), landings, landings.limit(0), 0, "attempt")
+    deltas[0].explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(word#" in plan
+    assert not re.search(r"hashpartitioning\(file_id#\d+L, word#", plan)
