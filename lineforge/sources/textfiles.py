@@ -44,7 +44,8 @@ def located_lines(spark: SparkSession, path: str) -> DataFrame:
     if len(files) != parts:
         raise RuntimeError(f"{path} changed while it was listed: {len(files)} splits, then {parts}")
     rows = lines.mapPartitionsWithIndex(lambda i, records: ((files[i], offset, line) for offset, line in records))
-    return spark.createDataFrame(rows, "file string, byte_offset long, line string")
+    # The reader's types are known; checking each row against the schema would cost more than reading it.
+    return spark.createDataFrame(rows, "file string, byte_offset long, line string", verifySchema=False)
 
 
 def _checked_text(col: Column, what: str) -> Column:
