@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.llm.words import column_words, few_rows, mixed, runs_of
 from lineforge.operators.graphs import connected_components
+from lineforge.operators.joins import join_bounded
 from lineforge.operators.partitioning import ensure_parallelism
 from lineforge.operators.scratch import materialize
 
@@ -35,6 +36,8 @@ LOOSE = 76
 TOGETHER = 1024
 #: Members of a group, on average, that are compared with all others in the first round, and the growth of that number.
 FIRST_ROUND, GROWTH = 64, 16
+#: Shingles, on average, in a part of a group that one task compares others with.
+BLOCK = 1 << 19
 _random = np.random.Generator(np.random.PCG64(5))
 _FACTORS = _random.integers(0, 2**32, VALUES, np.uint64).astype(np.uint32) | np.uint32(1)
 _TERMS = _random.integers(0, 2**32, VALUES, np.uint64).astype(np.uint32)
@@ -164,28 +167,73 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _linked(common: Column, size: Column, other: Column) -> Column:
-    return 100 * common >= PERCENT * (size + other - common)
+class _Block:
+    """Some members of a group, whose sets one other set after the other is compared with."""
 
+    def __init__(self, nodes: list[int], sets: list[np.ndarray]) -> None:
+        self.nodes, self.sizes = np.array(nodes), np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.known, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.component = np.arange(len(nodes))
 
-def _exact_links(members: DataFrame) -> DataFrame:
+    def links(self, shingles: np.ndarray) -> np.ndarray:
+        """Members that the set is linked with; of those that earlier sets have joined, one."""
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        shared = np.zeros(len(self.known), np.int32)
+        shared[at[self.known[at] == shingles]] = 1
+        common = np.add.reduceat(shared[self.codes], self.starts, dtype=np.int64)
+        linked = np.flatnonzero(100 * common >= PERCENT * (self.sizes + len(shingles) - common))
+        joined, first = np.unique(self.component[linked], return_index=True)
+        if len(joined) > 1:
+            self.component[np.isin(self.component, joined)] = joined[0]
+        return self.nodes[linked[first]]
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of seekers with members, read block by block, a block's members first."""
+    place, nodes, sets, block = None, [], [], None
+    for batch in few_rows(batches):
+        starts, ends = [], []
+        bounds = batch.column("shingles").offsets.to_numpy()
+        values = batch.column("shingles").values.to_numpy()
+        rows = zip(*(batch.column(c).to_pylist() for c in ("group", "block", "seeks", "node")), bounds[:-1], bounds[1:], strict=True)
+        for group, number, seeks, node, a, b in rows:
+            if (group, number) != place:
+                place, nodes, sets, block = (group, number), [], [], None
+            if not seeks:
+                nodes.append(node)
+                sets.append(values[a:b])
+            elif nodes:
+                block = block or _Block(nodes, sets)
+                found = block.links(values[a:b])
+                starts.append(np.full(len(found), node))
+                ends.append(found)
+        if starts:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side), pa.int64()) for side in (starts, ends)], ["a", "b"])
+
+
+def _compared(members: DataFrame, seekers: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join each of ``seekers`` with the members of its group that it is linked with."""
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    rows = members.select("group", "block", F.lit(False).alias("seeks"), "node", "shingles").unionByName(
+        seekers.select("group", everywhere, F.lit(True).alias("seeks"), "node", "shingles")
+    )
+    return rows.repartition("group", "block").sortWithinPartitions("group", "block", "seeks").mapInArrow(_block_links, "a long, b long")
+
+
+def _exact_links(full: DataFrame) -> DataFrame:
     """Links that join all members of each group (``group``, ``node``, ``pivot``, ``shingles``) that are connected.
 
-    Distance (one minus the share of common shingles) obeys the triangle
-    inequality, so members whose distances to the pivot differ by more than a
-    link allows are not compared.
+    A large group is dealt over blocks of like size, so that its comparisons are
+    spread over many tasks.
     """
-    common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    size, other_size = F.size("shingles").cast("long"), F.size("other_shingles").cast("long")
-    pivots = members.where("node = pivot").select("group", F.col("shingles").alias("other_shingles"))
-    near = members.join(pivots, "group").withColumn("common", common).select(
-        "group", "node", "pivot", "shingles", (F.col("common") / (size + other_size - F.col("common"))).alias("share"),
-        _linked(F.col("common"), size, other_size).alias("linked"),
-    )
-    near = materialize(near, "pivot-shares")
-    links = near.where("linked and node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    links = materialize(links, "links")
-    apart = materialize(near.where("not linked").select("group", "node", "pivot"), "apart")
+    blocks = F.ceil(F.sum(F.size("shingles")) / BLOCK).cast("int").alias("blocks")
+    sizes = materialize(full.groupBy("group").agg(blocks), "group-blocks")
+    members = join_bounded(full, sizes, "group").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    members = materialize(members, "blocks")
+    links = materialize(_compared(members, members.where("node = pivot")), "links")
+    apart = members.select("group", "node", "pivot").where("node != pivot").join(links.select(F.col("b").alias("node")), "node", "left_anti")
+    apart = materialize(apart, "apart")
     per_round = FIRST_ROUND
     while not apart.isEmpty():
         # Only what is still outside the pivot's component has links to look for.
@@ -193,14 +241,9 @@ def _exact_links(members: DataFrame) -> DataFrame:
         sizes = materialize(apart.groupBy("group").count(), "group-sizes")
         drawn = F.pmod(F.xxhash64("node"), F.lit(2**31)) / 2**31 * F.col("count") < per_round
         dealt = apart.join(sizes, "group").withColumn("drawn", drawn)
-        now = dealt.where("drawn").select("group", "node")
-        seekers = near.join(now, ["group", "node"]).select(
-            "group", F.col("node").alias("other"), F.col("shingles").alias("other_shingles"), F.col("share").alias("other_share")
-        )
-        close = (F.abs(F.col("share") - F.col("other_share")) <= 1 - PERCENT / 100 + 1e-9) & (F.col("node") != F.col("other"))
-        close &= (100 * F.least(size, other_size) >= PERCENT * F.greatest(size, other_size))
-        found = near.join(seekers, "group").where(close).where(_linked(common, size, other_size))
-        links = materialize(links.unionByName(found.select(F.col("node").alias("a"), F.col("other").alias("b"))), "links")
+        seekers = members.join(dealt.where("drawn").select("node"), "node", "left_semi")
+        found = _compared(members.join(sizes, "group", "left_semi"), seekers)
+        links = materialize(links.unionByName(found), "links")
         later = dealt.where("not drawn").select("group", "node", "pivot")
         if later.isEmpty():
             break

@@ -68,6 +68,19 @@ def test_members_apart_from_the_pivot_are_linked(spark, monkeypatch):
     assert sorted(map(sorted, groups.values())) == [list(range(15)), list(range(20, 35))]
 
 
+def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2000)
+    tables, materialize = {}, near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda df, label: tables.setdefault(label, materialize(df, label)) if label == "blocks" else materialize(df, label))
+    # One loose group: two families of sets that differ from their family's first one by a few numbers each.
+    sets = {n: [*range(1000 * (n % 2), 1000 * (n % 2) + 95), *range(10_000 + 5 * n, 10_005 + 5 * n)] for n in range(400)}
+    members = spark.createDataFrame([(1, n, 0, s) for n, s in sets.items()], "group long, node long, pivot long, shingles array<long>")
+    roots = Counter(r.root for r in near_duplicates.connected_components(near_duplicates._exact_links(members)).collect())
+    assert roots == {0: 200, 1: 200}
+    dealt = Counter(r.block for r in tables["blocks"].collect())
+    assert len(dealt) == 20 and max(dealt.values()) < 50
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows, no_docs):
     sets = []
     for _, text, *_ in rows:
