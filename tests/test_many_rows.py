@@ -72,3 +72,14 @@ def test_counts_spread_many_rows(spark, pairs, monkeypatch, capsys, job):
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out.split("Scan parquet")[0]
     assert records.valid_pairs(LandingZone(spark, pairs), "k1").rdd.getNumPartitions() == 24
     assert spark_rows(result) == expected
+
+
+def test_planned_partitions_are_not_merged_for_many_rows(spark, pairs, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_PARTITION", 10)
+    planned = _planned(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for job in (sorting.secondary_sort_sharded,):
+            assert len([f for f in job(spark, pairs).inputFiles() if "lineforge-sorted-" in f]) > 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", str(planned))
