@@ -79,7 +79,7 @@ def test_planned_partitions_are_not_merged_for_many_rows(spark, pairs, monkeypat
     planned = _planned(spark)
     spark.conf.set("spark.sql.shuffle.partitions", "40")
     try:
-        for job in (sorting.secondary_sort_sharded,):
+        for job in (sorting.secondary_sort_sharded, sorting.sort_lines_numeric_sharded):
             assert len([f for f in job(spark, pairs).inputFiles() if "lineforge-sorted-" in f]) > 20
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", str(planned))
