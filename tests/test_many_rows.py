@@ -81,5 +81,6 @@ def test_planned_partitions_are_not_merged_for_many_rows(spark, pairs, monkeypat
     try:
         for job in (sorting.secondary_sort_sharded, sorting.sort_lines_numeric_sharded):
             assert len([f for f in job(spark, pairs).inputFiles() if "lineforge-sorted-" in f]) > 20
+        assert records.valid_pairs(LandingZone(spark, pairs), "k1").rdd.getNumPartitions() == 40
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", str(planned))
