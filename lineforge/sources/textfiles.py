@@ -17,6 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Files, or splits of large ones, that a task reads when there are many, and tasks for each core at least.
+FILES_PER_TASK, TASKS_PER_CORE = 16, 4
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a file or folder, as ``value: string``."""
@@ -32,20 +35,16 @@ def located_lines(spark: SparkSession, path: str) -> DataFrame:
     splits. Every line passes through Python: use :func:`read_lines` where the
     place of a line doesn't matter.
     """
-    sc, hadoop = spark.sparkContext, spark.sparkContext._jvm.org.apache.hadoop
+    sc = spark.sparkContext
     kind = "org.apache.hadoop.mapreduce.lib.input.TextInputFormat"
     lines = sc.newAPIHadoopFile(path, kind, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
-    job = hadoop.mapreduce.Job.getInstance(sc._jsc.hadoopConfiguration())
-    hadoop.mapreduce.lib.input.FileInputFormat.setInputPaths(job, path)
-    splits = [(s.getPath().toString(), s.getLength()) for s in hadoop.mapreduce.lib.input.TextInputFormat().getSplits(job)]
-    parts = lines.getNumPartitions()
-    # Spark may leave out the splits of empty files.
-    files = [f for f, length in splits if length > 0 or parts == len(splits)]
-    if len(files) != parts:
-        raise RuntimeError(f"{path} changed while it was listed: {len(files)} splits, then {parts}")
-    rows = lines.mapPartitionsWithIndex(lambda i, records: ((files[i], offset, line) for offset, line in records))
     # The reader's types are known; checking each row against the schema would cost more than reading it.
-    return spark.createDataFrame(rows, "file string, byte_offset long, line string", verifySchema=False)
+    rows = spark.createDataFrame(lines, "byte_offset long, line string", verifySchema=False)
+    located = rows.select(F.input_file_name().alias("file"), "byte_offset", "line")
+    # Each file is a partition of its own, however small: a task takes several, so that many files don't mean as many tasks.
+    files = lines.getNumPartitions()
+    tasks = max(TASKS_PER_CORE * sc.defaultParallelism, files // FILES_PER_TASK)
+    return located.coalesce(tasks) if tasks < files else located
 
 
 def _checked_text(col: Column, what: str) -> Column:

@@ -11,6 +11,7 @@ from lineforge.functions.buckets import bucket_of
 from lineforge.operators import ordering
 from lineforge.operators.ingest import MalformedLineError
 from lineforge.plans import files
+from lineforge.sources import textfiles
 from lineforge.sources.textfiles import located_lines
 
 
@@ -94,6 +95,16 @@ def test_located_lines(spark, scratch):
     assert found.keys() == {"ends.txt", "packed.txt.gz"}
 
 
+def test_many_small_files_are_read_in_few_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(textfiles, "TASKS_PER_CORE", 1)
+    for i in range(40):
+        (scratch / f"{i}.txt").write_text(f"first {i}\n{i}\n")
+    lines = located_lines(spark, str(scratch))
+    assert lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    found = {(r.file.rpartition("/")[2], r.byte_offset, r.line) for r in lines.collect()}
+    assert found == {row for i in range(40) for row in ((f"{i}.txt", 0, f"first {i}"), (f"{i}.txt", len(f"first {i}") + 1, str(i)))}
+
+
 def test_command_line(spark, scratch):
     from lineforge.__main__ import main
 
