@@ -54,6 +54,7 @@ from pyspark.sql.types import (
 from lineforge.operators.grouping import count_by_key
 from lineforge.operators.ingest import parse_int_pairs, parse_label_numbers, rejected, valid
 from lineforge.operators.joins import bounded_broadcast
+from lineforge.operators.scratch import materialize
 from lineforge.operators.text import tokenize, words
 from lineforge.sources.landing import LandingZone, is_hidden
 from lineforge.streaming.store import TableStore, new_attempt
@@ -196,17 +197,15 @@ class _LandingJob:
         store.create(spark)
         batch_id = store.next_batch(spark)
         attempt = new_attempt()
-        fresh = self.fresh_landings(batch).persist()
+        # Written, not cached: a cache keeps every planned partition of a small result, and each write of it as many files.
+        fresh = materialize(self.fresh_landings(batch), "fresh-landings")
         waiting = self.waiting_landings(spark)
         # Listed once, so that every step of this batch sees the same files.
         lines = LandingZone(spark, self.zone_root).lines(self.dataset).select("file_id", "offset", "line")
-        try:
-            self.apply(lines, fresh, waiting, batch_id, attempt)
-            store.append("arrivals", self.arrivals(lines, fresh, waiting), batch_id, attempt)
-            store.append("applied", fresh, batch_id, attempt)
-            store.commit(spark, batch_id, attempt)
-        finally:
-            fresh.unpersist()
+        self.apply(lines, fresh, waiting, batch_id, attempt)
+        store.append("arrivals", self.arrivals(lines, fresh, waiting), batch_id, attempt)
+        store.append("applied", fresh, batch_id, attempt)
+        store.commit(spark, batch_id, attempt)
 
     def start(
         self,
@@ -240,13 +239,10 @@ class IncrementalIngest(_LandingJob):
             parsed = parse_label_numbers(lines).withColumn("field", F.lit(None).cast("string"))
         else:
             parsed = parse_int_pairs(lines)
-        parsed = parsed.persist()
-        try:
-            store = self.store()
-            store.append("rows", valid(parsed), batch_id, attempt)
-            store.append("quarantine", rejected(parsed), batch_id, attempt)
-        finally:
-            parsed.unpersist()
+        parsed = materialize(parsed, "parsed-lines")
+        store = self.store()
+        store.append("rows", valid(parsed), batch_id, attempt)
+        store.append("quarantine", rejected(parsed), batch_id, attempt)
 
     def _current(self, spark: SparkSession, table: str, up_to: int | None = None) -> DataFrame:
         store = self.store()
@@ -329,15 +325,13 @@ class WordCountMerge(WordCountStream):
         removed = changes.where(replaced & F.col("before").isNotNull()).select(F.col("before").alias("file_id"))
         signs = added.withColumn("sign", F.lit(1)).unionByName(
             removed.join(uncounted, "file_id", "left_anti").withColumn("sign", F.lit(-1))
-        ).persist()
-        try:
-            counts = _counts_of(self.lines_of(lines, signs))
-            deltas = (
-                counts.join(bounded_broadcast(signs), "file_id")
-                .groupBy("word")
-                .agg(F.sum(F.col("cnt") * F.col("sign")).cast("long").alias("delta"))
-                .where(F.col("delta") != 0)
-            )
-            store.append("deltas", deltas, batch_id, attempt)
-        finally:
-            signs.unpersist()
+        )
+        signs = materialize(signs, "signs")
+        counts = _counts_of(self.lines_of(lines, signs))
+        deltas = (
+            counts.join(bounded_broadcast(signs), "file_id")
+            .groupBy("word")
+            .agg(F.sum(F.col("cnt") * F.col("sign")).cast("long").alias("delta"))
+            .where(F.col("delta") != 0)
+        )
+        store.append("deltas", deltas, batch_id, attempt)

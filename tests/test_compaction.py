@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,12 @@ def test_rows_after_compaction_survive_a_new_checkpoint(spark, small_tables, scr
     assert got == sorted(map(tuple, ingest.ingest_pair_lines(spark, small_tables).select(columns).collect()))
 
 
+def test_a_small_batch_adds_few_files(spark, small_tables, scratch):
+    job = IncrementalIngest(small_tables, str(scratch / "store"), "scores")
+    job.handle(LandingZone(spark, small_tables).landings())
+    assert len([f for f in (scratch / "store" / "applied").glob("part-*.parquet") if pq.read_metadata(f).num_rows]) == 1
+
+
 LOG = "file_id long, dataset string, path string, size_bytes long, modified_at timestamp, landed_at timestamp, codec string"
 
 
