@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from lineforge.llm.columns import text_slices
 from lineforge.llm.words import few_rows, mixed
 from lineforge.operators.joins import join_bounded
-from lineforge.operators.partitioning import ensure_parallelism
+from lineforge.operators.partitioning import ensure_parallelism, planned_partitions
 from lineforge.operators.scratch import materialize
 
 #: Occurrences that make a phrase a candidate, and the most words it has.
@@ -33,6 +33,8 @@ INSIDE = 80
 FIRST = 2000
 #: Bytes of text for each hash partition, bytes looked at together, and phrases that a task sums up at once.
 PARTITION_BYTES, SLICE_BYTES, TOGETHER = 1 << 24, 1 << 19, 1 << 21
+#: Counters for each phrase that could be frequent: the more, the fewer rare phrases the first pass takes for frequent.
+SPARE = 4
 #: Partitions at most, so that a summary still holds many phrases of each; beyond, a partition gets more counters.
 MOST_PARTITIONS = 1 << 15
 #: Bits of the filter that brings the first pass's result to the second: for each partition, and at most.
@@ -185,7 +187,7 @@ def _frequent(bits: int, least: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 if mass.is_valid:
                     total += mass.as_py()
                     continue
-                counters = counters or Counters(total // least + 1)
+                counters = counters or Counters(SPARE * total // least + 1)
                 keys = np.cumsum(_unpacked(steps.as_buffer()), dtype=np.uint32)
                 first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
                 counters.add(keys[first], np.diff(first, append=len(keys)))
@@ -286,8 +288,11 @@ def collocations(docs: DataFrame, least: int = LEAST, inside: int = INSIDE, firs
     alone = scored.join(around, ["lang", "phrase"], "left").where(
         F.col("around").isNull() | (100 * F.col("around") < inside * F.col("a"))
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = alone.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= first)
+    best = lambda *cols: F.row_number().over(Window.partitionBy(*cols).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+    # Shares of a language are ranked first, and only the first of each together, so that no task ranks all its phrases.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(planned_partitions(docs.sparkSession)))
+    leading = alone.withColumn("share", share).withColumn("rank", best("lang", "share")).where(F.col("rank") <= first)
+    ranked = leading.withColumn("rank", best("lang")).where(F.col("rank") <= first)
     return join_bounded(ranked, totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 

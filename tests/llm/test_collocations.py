@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lineforge.llm import collocations as module
@@ -83,3 +84,12 @@ def test_merged_summaries_keep_what_is_frequent():
     assert set(keys[counts >= 30]) <= set(kept)
     assert counters.lost < 30
     assert len(kept) <= counters.capacity
+
+
+def test_rare_phrases_are_not_taken_for_frequent():
+    # A thousand phrases occur ten times each, then three hundred others twenty times.
+    steps = [module._packed(np.diff(np.repeat(np.arange(a, b), n), prepend=0)) for a, b, n in ((0, 1000, 10), (2000, 2300, 20))]
+    rows = {"part": [0, 0, 0], "mass": [16_000, None, None], "steps": [None, *steps]}
+    batch = pa.RecordBatch.from_pydict(rows, pa.schema({"part": pa.int64(), "mass": pa.int64(), "steps": pa.binary()}))
+    [found] = module._frequent(4096, 30)(iter([batch]))
+    assert not any(found.column("bits")[0].as_py())
