@@ -26,22 +26,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     them, while a chain numbered in order shrinks by one node a round.
     """
     edges = materialize(edges.select("a", "b").where("a != b").distinct(), "edges")
-    merged = None
+    rounds = []
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         parent = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")).select("node", F.least("node", "root").alias("root"))
-        parent = materialize(parent, "parents")
-        edges = (
-            edges.join(parent.toDF("a", "x"), "a").join(parent.toDF("b", "y"), "b")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where("a != b").distinct()
-        )
-        edges = materialize(edges, "edges")
-        if merged is None:
-            merged = parent
-        else:
-            later = parent.toDF("root", "new_root")
-            merged = materialize(merged.join(later, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")), "roots")
-    return merged if merged is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        rounds.append(materialize(parent, "parents"))
+        edges = materialize(_merged_edges(edges, rounds[-1]), "edges")
+    if not rounds:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    # From the last round back, so that the many nodes of the first are rewritten once and not in every round.
+    roots = rounds.pop()
+    while rounds:
+        roots = materialize(_followed(rounds.pop(), roots), "roots")
+    return roots
+
+
+def _merged_edges(edges: DataFrame, parent: DataFrame) -> DataFrame:
+    """The distinct ``edges`` left between different roots once every node is merged into its ``root`` in ``parent``."""
+    ends = edges.join(parent.toDF("a", "x"), "a").join(parent.toDF("b", "y"), "b")
+    return ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where("a != b").distinct()
+
+
+def _followed(parent: DataFrame, roots: DataFrame) -> DataFrame:
+    """``parent`` with each ``root`` replaced by its own root in ``roots`` (``node``, ``root``), if it has one."""
+    later = roots.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    return parent.join(later, "root", "left").withColumn("root", F.coalesce("new_root", "root")).select(parent.columns)
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -50,14 +59,22 @@ def linked_groups(links: DataFrame) -> DataFrame:
     Ids joined by a chain of links, in either direction, form a group, named
     after its least id.
     """
-    ids = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id"))).distinct()
     # The hash of one long never collides with another's, so it renumbers the ids at random.
     number = lambda name: F.xxhash64(F.col(name).cast("long"))
-    roots = connected_components(links.select(number("a").alias("a"), number("b").alias("b")))
-    numbered = ids.withColumn("node", number("id")).join(roots, "node", "left")
-    grouped = materialize(numbered.select("id", F.coalesce("root", "node").alias("root")), "grouped-ids")
-    groups = grouped.groupBy("root").agg(F.min("id").alias("group_id"), F.count(F.lit(1)).alias("size"))
-    return join_bounded(grouped, groups, "root").select("id", "group_id", "size")
+    both = links.select(F.col("a").alias("id"), number("b").alias("near"))
+    both = both.unionByName(links.select(F.col("b").alias("id"), number("a").alias("near")))
+    near = both.groupBy("id").agg(F.min("near").alias("least"), F.max("near").alias("most"))
+    # An id with one neighbour joins it whatever their numbers, so the many ids at the rim of a group are gone after this step.
+    root = F.when(F.col("least") == F.col("most"), F.col("least")).otherwise(F.least(number("id"), "least"))
+    merged = materialize(near.select("id", root.alias("root")), "merged-ids")
+    edges = links.select(number("a").alias("a"), number("b").alias("b"))
+    roots = connected_components(_merged_edges(edges, merged.select(number("id"), "root")))
+    # Groups are summed up over what is left of their ids, and each id then looks up its group once.
+    parts = merged.groupBy(F.col("root").alias("part")).agg(F.min("id").alias("least_id"), F.count(F.lit(1)).alias("ids"))
+    parts = materialize(_followed(parts.withColumn("root", F.col("part")), roots), "group-parts")
+    groups = parts.groupBy("root").agg(F.min("least_id").alias("group_id"), F.sum("ids").alias("size"))
+    found = materialize(join_bounded(parts.select("part", "root"), groups, "root").select(F.col("part").alias("root"), "group_id", "size"), "groups")
+    return join_bounded(merged, found, "root").select("id", "group_id", "size")
 
 
 def link_ranks(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:

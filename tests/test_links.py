@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from lineforge.operators import graphs
+from lineforge.operators.scratch import materialize
 from lineforge.plans import ingest, links
 
 
@@ -54,6 +56,25 @@ def test_small_graphs(spark):
     assert {r.id: r.rank for r in graphs.link_ranks(edges).collect()} == pytest.approx(_ranks(SMALL), rel=1e-5)
 
 
+def test_ids_are_rewritten_once(spark, monkeypatch):
+    """However many rounds the groups take, only one table as long as the list of ids is written."""
+    draw = random.Random(5)
+    hubs = {(i, draw.randrange(i)) for i in range(1, 60)}
+    rim = {(draw.randrange(60), i) for i in range(1000, 2000)}
+    edges = hubs | rim | {(i, i + 1) for i in range(-100, -20, 2)} | {(-1, -1)}
+    written = []
+
+    def counted(df, label="table"):
+        table = materialize(df, label)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(graphs, "materialize", counted)
+    got = {r.id: (r.group_id, r.size) for r in graphs.linked_groups(spark.createDataFrame(sorted(edges), "a int, b int")).collect()}
+    assert got == _groups(edges)
+    assert sum(rows >= 1000 for rows in written) == 1
+
+
 def test_no_links(spark):
     edges = spark.createDataFrame([], "a int, b int")
     assert graphs.linked_groups(edges).isEmpty() and graphs.link_ranks(edges).isEmpty()
